@@ -1,0 +1,108 @@
+"""Jobs for a new round of fetch outcomes: log append, dictionary, ratings, catalogue."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.errors import AnalysisException
+
+from ratingforge.operators import catalogue, crawl_log, payloads, users
+from ratingforge.operators.numbering import number_in_order
+from ratingforge.plans.parse import RATING_COLUMNS, write_table
+from ratingforge.session import work_folder
+from ratingforge.sources.tables import read_table
+
+ROUND = "load_round"
+
+
+def append_fetch_outcomes(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
+    """Appends outcomes to the Parquet log at ``log_path`` in place and returns the log.
+
+    Only raw_ids the log does not hold are appended, so a rerun after a stop
+    adds nothing twice; existing rows are never rewritten.
+    """
+    log = spark.read.parquet(log_path)
+    fresh = crawl_log.new_log_rows(log, outcomes)
+    # Materialise before appending: the anti-join reads the folder being appended to.
+    fresh = fresh.checkpoint(eager=True)
+    fresh.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
+
+
+def outcome_rating_rows(outcomes: DataFrame) -> DataFrame:
+    """Rating rows of the successful outcomes, one parse per redelivered raw_id."""
+    return payloads.extract_ratings(crawl_log.successful_outcome_payloads(outcomes))
+
+
+def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids for users first seen in the new fetch round, after the largest stored id."""
+    ratings = read_table(spark, folder, "item_ratings")
+    new_rows = outcome_rating_rows(read_table(spark, folder, "fetch_outcomes"))
+    added = users.extend_dictionary(new_rows, ratings).select("username", "user_id")
+    return write_table(added, f"{work_folder(spark, 'extend_user_dictionary', folder)}/dictionary_added")
+
+
+def _round_key(outcomes: DataFrame) -> str:
+    row = outcomes.agg(F.min("raw_id"), F.max("raw_id"), F.countDistinct("raw_id")).first()
+    return f"{row[0]}-{row[1]}-{row[2]}"
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
+    """Loads the ratings of a fetch round after the stored ones and returns the new rows.
+
+    ``target`` holds the appended rows, the appended dictionary names and the
+    quarantine, each partitioned by round.  A rerun of the same round
+    replaces its own partition; outcomes loaded by an earlier round are
+    skipped, so no outcome is loaded twice.  rating_id continues after the
+    largest stored id; known names keep their smallest stored id and new
+    names continue the stored numbering.
+    """
+    spark = ratings.sparkSession
+    key = _round_key(outcomes)
+    added_path, names_path = f"{target}/ratings", f"{target}/dictionary"
+    earlier = _read_or_empty(spark, added_path, "rating_id long, username string, user_id long, "
+                             "item_id long, rating double, comment string, source_raw_id long, "
+                             f"{ROUND} string").filter(F.col(ROUND) != key)
+    stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
+    pending = outcomes.join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
+                            "raw_id", "left_anti")
+    rows = outcome_rating_rows(pending)
+    first_id = (stored.agg(F.max("rating_id")).first()[0] or 0) + 1
+    numbered = number_in_order(rows, list(users.ORDER), "rating_id", first_id)
+    known = users.known_names(stored)
+    fresh = users.extend_dictionary(numbered, stored)
+    dictionary = known.unionByName(fresh.select("username", "user_id"))
+    counts = numbered.groupBy("username").agg(F.count(F.lit(1)).alias("rows"))
+    joined = users.attach_user_ids(numbered, dictionary.join(counts, "username"))
+    new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
+                             F.lit(key).alias(ROUND))
+    writer = lambda df, path: (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                               .partitionBy(ROUND).parquet(path))
+    writer(new_rows, added_path)
+    writer(fresh.select("username", "user_id", F.lit(key).alias(ROUND)), names_path)
+    quarantine = payloads.rejected_payloads(crawl_log.outcomes_as_log_rows(pending))
+    writer(quarantine.withColumn(ROUND, F.lit(key)), f"{target}/rejected")
+    back = spark.read.parquet(added_path)
+    return back.filter(F.col(ROUND) == key).select(*RATING_COLUMNS)
+
+
+def append_outcome_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings of the new fetch round, continuing the stored row keys and user ids."""
+    return append_outcome_ratings_into(read_table(spark, folder, "item_ratings"),
+                                       read_table(spark, folder, "fetch_outcomes"),
+                                       work_folder(spark, "append_outcome_ratings", folder))
+
+
+def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the items of the new fetch round into the item table, newest fetch winning."""
+    current = catalogue.current_catalogue(read_table(spark, folder, "catalogue"))
+    cleaned = crawl_log.successful_outcome_payloads(read_table(spark, folder, "fetch_outcomes"),
+                                                    keep=("fetched_at",))
+    merged = catalogue.upsert(current, payloads.extract_items(cleaned, keep=("fetched_at",)))
+    return write_table(merged, f"{work_folder(spark, 'upsert_catalogue', folder)}/catalogue")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
     Jobs cut lineage there and keep their outputs under it, so the folder
-    must be reachable from every executor (HDFS, S3, a shared mount).
+    must be reachable from every executor (HDFS, S3, a shared mount).  Only
+    a local-mode session without either setting gets a fresh folder of its
+    own, since there the one machine is the whole cluster.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             root = os.path.dirname(current.rstrip("/"))
+    if not root and sc.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="ratingforge-checkpoints-")
     if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a folder "
