@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, functions as F
 from ratingforge.functions import xml
 from ratingforge.operators import payloads
 
-_IS_SUCCESS = F.col("status") == F.lit(payloads.SUCCESS)
+
+def _is_success():
+    return F.col("status") == F.lit(payloads.SUCCESS)
 
 
 def fetch_status_summary(log: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def retry_candidates(log: DataFrame) -> DataFrame:
     latest = F.max(F.struct("raw_id", "status"))
     return (log.groupBy("url").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.sum(F.when(_IS_SUCCESS, 0).otherwise(1)).cast("long").alias("failures"),
+        F.sum(F.when(_is_success(), 0).otherwise(1)).cast("long").alias("failures"),
         latest.alias("_latest"))
         .filter(F.col("_latest.status") != F.lit(payloads.SUCCESS))
         .select("url", "attempts", "failures",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingforge.operators import catalogue, crawl_plan
 from ratingforge.plans.parse import write_table
+from ratingforge.plans.reports import CURRENT_CATALOGUE_SQL
 from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
@@ -47,3 +48,45 @@ def resume_item_sweep(spark: SparkSession, folder: str, start: int = crawl_plan.
     plan = crawl_plan.sweep_requests(spark, crawl_plan.request_base(log), start, batches, size)
     remaining = crawl_plan.remaining_requests(plan, log)
     return write_table(remaining, f"{work_folder(spark, 'resume_item_sweep', folder)}/requests")
+
+
+# ---- the same plans in plain SQL (DuckDB dialect), over tables registered by name ----
+
+ITEM_PAGES_SQL = f"""
+WITH cur AS ({CURRENT_CATALOGUE_SQL}),
+sel AS (SELECT item_id, ratings_count FROM cur
+        WHERE item_type = 'boardgame' AND ratings_count > 100)
+SELECT item_id, CAST(unnest(range(2, ratings_count // 100 + 2)) AS INTEGER) AS page, ratings_count
+FROM sel
+"""
+
+_RATING_PLAN_SQL = f"""
+WITH pages AS ({ITEM_PAGES_SQL}),
+b AS (SELECT page, item_id, (row_number() OVER (PARTITION BY page ORDER BY item_id) - 1) // 100 AS batch
+      FROM pages),
+g AS (SELECT page, batch, list(item_id ORDER BY item_id) AS ids FROM b GROUP BY page, batch),
+base AS (SELECT min(split_part(url, 'id=', 1)) AS base FROM response_log)
+SELECT row_number() OVER (ORDER BY page DESC, batch) - 1 AS seq, page, batch, ids,
+       false AS include_stats,
+       base || 'id=' || array_to_string(ids, ',') || '&ratingcomments=1&stats=0&pagesize=100&page='
+         || CAST(page AS VARCHAR) AS url
+FROM g, base
+"""
+
+RATING_PAGE_REQUESTS_SQL = _RATING_PLAN_SQL
+
+RESUME_RATING_CRAWL_SQL = f"""
+SELECT * FROM ({_RATING_PLAN_SQL})
+WHERE url NOT IN (SELECT url FROM response_log WHERE status = '200')
+"""
+
+RESUME_ITEM_SWEEP_SQL = """
+WITH base AS (SELECT min(split_part(url, 'id=', 1)) AS base FROM response_log),
+plan AS (SELECT b AS seq, 1 AS page, b AS batch, range(1 + b * 100, 1 + b * 100 + 100) AS ids,
+                true AS include_stats
+         FROM range(0, 1730) t(b)),
+urls AS (SELECT plan.*, base || 'id=' || array_to_string(ids, ',')
+                || '&ratingcomments=1&stats=1&pagesize=100&page=1' AS url FROM plan, base)
+SELECT seq, page, batch, ids, include_stats, url FROM urls
+WHERE url NOT IN (SELECT url FROM response_log WHERE status = '200')
+"""

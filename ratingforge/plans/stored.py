@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratingforge.operators import catalogue, evaluation, scoring, topk, users
+from ratingforge.plans.reports import CURRENT_CATALOGUE_SQL
 from ratingforge.session import work_folder
 from ratingforge.sources import factors
 from ratingforge.sources.tables import read_table
@@ -112,3 +113,112 @@ def factor_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     users_back, items_back = factors.load_factors(spark, path)
     return (users_back.select(F.lit("user").alias("kind"), "id", "rank", "features")
             .unionByName(items_back.select(F.lit("item").alias("kind"), "id", "rank", "features")))
+
+
+# ---- the same jobs in plain SQL (DuckDB dialect), over tables registered by name ----
+
+_NAMES_SQL = "SELECT username, min(user_id) AS user_id FROM item_ratings GROUP BY username"
+
+
+def _dot_sql(u: str, v: str) -> str:
+    return f"CAST(list_dot_product(CAST({u} AS DOUBLE[]), CAST({v} AS DOUBLE[])) AS FLOAT)"
+
+
+LOOKUP_USER_IDS_SQL = f"""
+SELECT r.username, n.user_id, r.requests
+FROM (SELECT username, count(*) AS requests FROM score_requests
+      WHERE username IS NOT NULL GROUP BY username) r
+JOIN ({_NAMES_SQL}) n ON r.username = n.username
+"""
+
+SCORE_REQUESTS_STORED_SQL = f"""
+SELECT r.request_id, n.user_id, r.item_id, {_dot_sql('u.features', 'v.features')} AS prediction
+FROM score_requests r
+JOIN ({_NAMES_SQL}) n ON r.username = n.username
+JOIN user_factors u ON u.user_id = n.user_id
+JOIN item_factors v ON v.item_id = r.item_id
+"""
+
+SCORE_RATED_PAIRS_STORED_SQL = f"""
+SELECT r.rating_id, CAST(r.user_id AS INTEGER) AS "user", CAST(r.item_id AS INTEGER) AS item,
+       CAST(r.rating AS FLOAT) AS rating, {_dot_sql('u.features', 'v.features')} AS prediction
+FROM item_ratings r
+JOIN user_factors u ON u.user_id = r.user_id
+JOIN item_factors v ON v.item_id = r.item_id
+"""
+
+JOIN_ACTUAL_PREDICTED_SQL = f"""
+SELECT r.rating_id, p.request_id, r.user_id, r.item_id, r.rating, p.prediction
+FROM item_ratings r JOIN ({SCORE_REQUESTS_STORED_SQL}) p
+  ON r.user_id = p.user_id AND r.item_id = p.item_id
+"""
+
+MSE_STORED_FACTORS_SQL = f"""
+SELECT count(*) AS pairs,
+       avg((CAST(rating AS DOUBLE) - CAST(prediction AS DOUBLE)) ^ 2) AS mse
+FROM ({SCORE_RATED_PAIRS_STORED_SQL})
+"""
+
+NEGATIVE_SSE_STORED_FACTORS_SQL = f"""
+SELECT count(*) AS pairs,
+       coalesce(-sum((CAST(rating AS DOUBLE) - CAST(prediction AS DOUBLE)) ^ 2), 0.0) AS negative_sse
+FROM ({SCORE_RATED_PAIRS_STORED_SQL})
+"""
+
+COMPARE_FACTOR_MODELS_SQL = f"""
+SELECT r.request_id, n.user_id, r.item_id,
+       {_dot_sql('u.features', 'v.features')} AS prediction_a,
+       {_dot_sql('u.features', 'list_reverse(v.features)')} AS prediction_b
+FROM score_requests r
+JOIN ({_NAMES_SQL}) n ON r.username = n.username
+JOIN user_factors u ON u.user_id = n.user_id
+JOIN item_factors v ON v.item_id = r.item_id
+"""
+
+COLD_START_REQUESTS_SQL = f"""
+SELECT request_id, reason FROM (
+  SELECT r.request_id,
+         CASE WHEN r.username IS NULL OR r.item_id IS NULL THEN 'null_input'
+              WHEN n.user_id IS NULL THEN 'unknown_user'
+              WHEN u.user_id IS NULL THEN 'no_user_vector'
+              WHEN v.item_id IS NULL THEN 'no_item_vector' END AS reason
+  FROM score_requests r
+  LEFT JOIN ({_NAMES_SQL}) n ON r.username = n.username
+  LEFT JOIN user_factors u ON u.user_id = n.user_id
+  LEFT JOIN item_factors v ON v.item_id = r.item_id)
+WHERE reason IS NOT NULL
+"""
+
+
+def _top_k_sql(users_sql: str, k: int) -> str:
+    return f"""
+SELECT user_id, CAST(rank AS INTEGER) AS rank, item_id, score FROM (
+  SELECT u.user_id, v.item_id, {_dot_sql('u.features', 'v.features')} AS score,
+         row_number() OVER (PARTITION BY u.user_id
+                            ORDER BY {_dot_sql('u.features', 'v.features')} DESC, v.item_id) AS rank
+  FROM ({users_sql}) u, item_factors v)
+WHERE rank <= {k}
+"""
+
+
+_REQUESTED_USERS_SQL = f"""
+SELECT * FROM user_factors WHERE user_id IN (
+  SELECT n.user_id FROM score_requests r JOIN ({_NAMES_SQL}) n ON r.username = n.username)
+"""
+
+TOP_K_STORED_FACTORS_SQL = _top_k_sql(_REQUESTED_USERS_SQL, TOP_K_REQUESTED)
+
+TOP_K_ALL_USERS_STORED_SQL = _top_k_sql("SELECT * FROM user_factors", TOP_K_EVERYONE)
+
+NAMED_TOP_K_STORED_SQL = f"""
+WITH cur AS ({CURRENT_CATALOGUE_SQL})
+SELECT t.user_id, t.rank, t.item_id, t.score, cur.name, cur.ratings_count
+FROM ({TOP_K_STORED_FACTORS_SQL}) t JOIN cur ON t.item_id = cur.item_id
+WHERE cur.ratings_count > {NAMED_MIN_RATINGS}
+"""
+
+FACTOR_ROUND_TRIP_SQL = """
+SELECT 'user' AS kind, user_id AS id, CAST(len(features) AS INTEGER) AS rank, features FROM user_factors
+UNION ALL
+SELECT 'item' AS kind, item_id AS id, CAST(len(features) AS INTEGER) AS rank, features FROM item_factors
+"""
