@@ -96,9 +96,11 @@ def successful_outcome_payloads(outcomes: DataFrame, keep: tuple[str, ...] = ())
 def crawl_completeness(log: DataFrame) -> DataFrame:
     """Per boardgame: claimed comment total against comments held on the latest fetch of each page."""
     cleaned = payloads.clean_payloads(log)
-    parsed = cleaned.withColumn("_doc", xml.parse_payload(F.col("body")))
-    accepted = parsed.filter(payloads.rating_problem(F.col("_doc")).isNull())
-    items = (accepted.select("raw_id", F.explode(xml.items_of(F.col("_doc"))).alias("item"))
+    parsed = cleaned.select("raw_id", xml.parse_payload(F.col("body")).alias("_doc"))
+    doc = F.col("_doc")
+    accepted = parsed.select(
+        "raw_id", F.when(payloads.rating_problem(doc).isNull(), xml.items_of(doc)).alias("_items"))
+    items = (accepted.select("raw_id", F.explode_outer("_items").alias("item"))
              .filter(F.col("item._type") == F.lit(payloads.RATED_TYPE)))
     total = F.col("item.comments._totalitems")
     elements = items.select(

@@ -24,7 +24,20 @@ _DOC = "_doc"
 
 def successful(log: DataFrame) -> DataFrame:
     """Rows whose status is exactly the text 200; never compared as a number."""
-    return log.filter(F.col("status") == F.lit(SUCCESS))
+    return spread(log.filter(F.col("status") == F.lit(SUCCESS)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Hash-spreads payload rows by raw_id when the scan gives fewer partitions than cores.
+
+    A payload row holds up to 100 items with 100 comments each, so a small
+    log of few, large rows would otherwise be parsed by a handful of tasks.
+    A large log already arrives in many splits and is left where it lies.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, "raw_id")
 
 
 def clean_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,7 +47,7 @@ def clean_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _parsed(cleaned: DataFrame) -> DataFrame:
-    return cleaned.withColumn(_DOC, xml.parse_payload(F.col("body")))
+    return cleaned.withColumn(_DOC, xml.parse_payload(F.col("body"))).drop("body")
 
 
 def _is_rated(item: Column) -> Column:
@@ -82,8 +95,20 @@ def any_rating_problem(doc: Column) -> Column:
                   F.lit("comment rating missing or not a number")))
 
 
-def _explode_items(parsed: DataFrame, keep: tuple[str, ...]) -> DataFrame:
-    return parsed.select("raw_id", *keep, F.posexplode(xml.items_of(F.col(_DOC))).alias("_ip", "item"))
+def _explode_items(parsed: DataFrame, problem, keep: tuple[str, ...]) -> DataFrame:
+    """Item rows of the payloads ``problem`` accepts.
+
+    The parse and the acceptance test live in one projection, and a rejected
+    payload explodes no items.  Any filter on the parsed struct, including
+    the one Spark infers for a plain explode, would be pushed below the
+    parse and parse every payload again; the outer explode and a filter on
+    its output keep it to one parse.
+    """
+    doc = F.col(_DOC)
+    checked = parsed.select(
+        "raw_id", *keep, F.when(problem(doc).isNull(), xml.items_of(doc)).alias("_items"))
+    items = checked.select("raw_id", *keep, F.posexplode_outer("_items").alias("_ip", "item"))
+    return items.filter(F.col("_ip").isNotNull())
 
 
 def extract_ratings(cleaned: DataFrame) -> DataFrame:
@@ -91,9 +116,7 @@ def extract_ratings(cleaned: DataFrame) -> DataFrame:
 
     Columns: raw_id, item_pos, comment_pos, username, item_id, rating, comment.
     """
-    parsed = _parsed(cleaned)
-    accepted = parsed.filter(rating_problem(F.col(_DOC)).isNull())
-    items = _explode_items(accepted, ()).filter(_is_rated(F.col("item")))
+    items = _explode_items(_parsed(cleaned), rating_problem, ()).filter(_is_rated(F.col("item")))
     comments = items.select(
         "raw_id", (F.col("_ip") + 1).alias("item_pos"),
         xml.integer_or_null(F.col("item._id")).alias("item_id"),
@@ -110,9 +133,7 @@ def extract_ratings(cleaned: DataFrame) -> DataFrame:
 def extract_items(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per kept item of each accepted payload (types `thing` and
     `videogamehardware` skipped; a missing type is `""` and kept)."""
-    parsed = _parsed(cleaned)
-    accepted = parsed.filter(item_problem(F.col(_DOC)).isNull())
-    items = _explode_items(accepted, keep).filter(_is_kept(F.col("item")))
+    items = _explode_items(_parsed(cleaned), item_problem, keep).filter(_is_kept(F.col("item")))
     total = F.col("item.comments._totalitems")
     count = F.when(total.isNull() | (total == ""), F.lit(0)).otherwise(
         xml.integer_or_null(total).cast("int"))
@@ -136,8 +157,7 @@ def extract_item_ratings(cleaned_with_url: DataFrame) -> DataFrame:
     """
     parsed = _parsed(cleaned_with_url).withColumn(
         "_supplied", F.regexp_extract("url", FIRST_URL_ID, 1))
-    accepted = parsed.filter(any_rating_problem(F.col(_DOC)).isNull())
-    items = _explode_items(accepted, ("_supplied",))
+    items = _explode_items(parsed, any_rating_problem, ("_supplied",))
     comments = items.select(
         "raw_id", (F.col("_ip") + 1).cast("int").alias("item_pos"),
         F.col("_supplied").try_cast("bigint").alias("item_id"),
@@ -151,12 +171,15 @@ def extract_item_ratings(cleaned_with_url: DataFrame) -> DataFrame:
 def rejected_payloads(log: DataFrame) -> DataFrame:
     """Successful log rows that the item or the rating parser rejects, with a reason.
 
-    Columns: raw_id, reason, body (the original, uncleaned body).
+    Columns: raw_id, reason, body (the original, uncleaned body).  Each
+    payload is parsed once; a rejected one explodes into its single report
+    row, an accepted one into none.
     """
-    ok = successful(log).select("raw_id", "body")
-    doc = xml.parse_payload(text.repair_payload(F.col("body")))
-    checked = ok.withColumn(_DOC, doc)
+    ok = successful(log).select(
+        "raw_id", "body", xml.parse_payload(text.repair_payload(F.col("body"))).alias(_DOC))
+    doc = F.col(_DOC)
     reason = (F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("empty body"))
-              .otherwise(F.coalesce(item_problem(F.col(_DOC)), rating_problem(F.col(_DOC)))))
-    return (checked.select("raw_id", reason.alias("reason"), "body")
-            .filter(F.col("reason").isNotNull()))
+              .otherwise(F.coalesce(item_problem(doc), rating_problem(doc))))
+    reported = ok.select("raw_id", "body", F.when(reason.isNotNull(), F.array(reason)).alias("_r"))
+    rows = reported.select("raw_id", F.explode_outer("_r").alias("reason"), "body")
+    return rows.filter(F.col("reason").isNotNull())
