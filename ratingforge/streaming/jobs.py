@@ -25,9 +25,13 @@ _HOUR_MICROS = 3_600_000_000
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  files_per_trigger: int = 1) -> DataFrame:
-    """Table ``name`` of ``folder`` as a stream of its Parquet files, in stored order."""
+    """Table ``name`` of ``folder`` as a stream of its Parquet files, in stored order.
+
+    Files named ``name*.parquet`` are the table; new ones arriving in the
+    folder are picked up by the next micro-batch.
+    """
     return (spark.readStream.schema(schemas.TABLES[name])
-            .option("pathGlobFilter", f"{name}.parquet")
+            .option("pathGlobFilter", f"{name}*.parquet")
             .option("maxFilesPerTrigger", files_per_trigger)
             .parquet(folder))
 

@@ -125,3 +125,101 @@ def dense_ids(rating_rows):
             ids[user] = len(ids) + 1
         out.append((n, user, ids[user], item, rating, comment))
     return out, ids
+
+
+def ratings_from_item_payloads(log):
+    out = []
+    for raw_id, url, _status, body in log:
+        root = parse(body)
+        if root is None:
+            continue
+        items = root.findall("item")
+        if any(_num(c.get("rating")) is None for it in items for c in it.findall("comments/comment")):
+            continue
+        m = re.search(r"[?&]id=([0-9]+)", url)
+        supplied = int(m.group(1)) if m else None
+        for ip, it in enumerate(items, 1):
+            for cp, c in enumerate(it.findall("comments/comment"), 1):
+                out.append((raw_id, ip, cp, supplied, c.get("username", ""), _num(c.get("rating"))))
+    return out
+
+
+def crawl_completeness(log):
+    elements = []
+    for raw_id, _url, _status, body in log:
+        root = parse(body)
+        if root is None:
+            continue
+        items = root.findall("item")
+        rated = [it for it in items if it.get("type") == "boardgame"]
+        if any(_int(it.get("id")) is None for it in rated) or any(
+                _num(c.get("rating")) is None for it in rated for c in it.findall("comments/comment")):
+            continue
+        for it in rated:
+            cm = it.find("comments")
+            page = None if cm is None else cm.get("page")
+            total = None if cm is None else cm.get("totalitems")
+            elements.append((raw_id, _int(it.get("id")), page, 0 if not total else _int(total),
+                             len(it.findall("comments/comment"))))
+    best = {}
+    for e in elements:
+        key = (e[1], e[2])
+        if key not in best or e[0] > best[key][0]:
+            best[key] = e
+    out = {}
+    for (item, page), e in best.items():
+        total, pages, comments = out.get(item, (0, 0, 0))
+        out[item] = (max(total, e[3]), pages + (page is not None), comments + e[4])
+    return sorted((i, t, p, c, t // 100 + 1) for i, (t, p, c) in out.items())
+
+
+def outcome_payload_log(folder):
+    """Successful outcomes, one per raw_id, in the log's row shape."""
+    seen, out = set(), []
+    for raw_id, url, code, body in rows(folder, "fetch_outcomes", "raw_id, url, code, body"):
+        if code == 200 and body is not None and raw_id not in seen:
+            seen.add(raw_id)
+            out.append((raw_id, url, "200", body))
+    return out
+
+
+def append_outcome_ratings(folder):
+    stored = rows(folder, "item_ratings", "rating_id, username, user_id")
+    known = {}
+    for _rid, name, uid in stored:
+        known[name] = min(uid, known.get(name, uid))
+    next_rating = max(r[0] for r in stored) + 1
+    next_user = max(r[2] for r in stored) + 1
+    out, fresh = [], {}
+    for raw_id, ip, cp, name, item, rating, comment in sorted(
+            extract_ratings(outcome_payload_log(folder))):
+        if name in known:
+            uid = known[name]
+        else:
+            if name not in fresh:
+                fresh[name] = next_user
+                next_user += 1
+            uid = fresh[name]
+        out.append((next_rating, name, uid, item, rating, comment))
+        next_rating += 1
+    return out, fresh
+
+
+def upsert_catalogue(folder):
+    current = {}
+    for r in rows(folder, "catalogue"):
+        key = (r[6], r[2] is not None, r[2] or "", r[3] is not None, r[3] or "",
+               r[4] is not None, r[4] or "", r[5] is not None, r[5] or "", r[1])
+        if r[0] not in current or key > current[r[0]][0]:
+            current[r[0]] = (key, r)
+    merged = {k: v[1] for k, v in current.items()}
+    fetched = {raw_id: ts for raw_id, ts in rows(folder, "fetch_outcomes", "raw_id, fetched_at")}
+    best = {}
+    for item in extract_items(outcome_payload_log(folder)):
+        raw_id, ip = item[0], item[1]
+        key = (fetched[raw_id], raw_id, ip)
+        if item[2] not in best or key > best[item[2]][0]:
+            best[item[2]] = (key, item)
+    for item_id, (_k, item) in best.items():
+        merged[item_id] = (item_id, *item[3:])
+    return sorted(tuple(v) for v in merged.values())
