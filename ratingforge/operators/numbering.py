@@ -4,40 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ratingforge.session import checkpoint_root
 
 _POS = "_rf_pos"
 _PART = "_rf_part"
-_COUNT = "_rf_count"
 _OFFSET = "_rf_offset"
 # monotonically_increasing_id keeps the partition index above bit 33.
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str,
-                    start: int = 1) -> DataFrame:
-    """Adds column ``name`` = start, start + 1, ... following ``order``, with no gaps.
+def number_in_order_counted(df: DataFrame, order: Sequence[Column | str], name: str,
+                            start: int = 1) -> tuple[DataFrame, int]:
+    """Adds column ``name`` = start, start + 1, ... following ``order``, with no gaps,
+    and returns the numbered rows with their count.
 
     ``order`` should be a total order (unique keys) so the numbering is
     deterministic.  One range shuffle sorts the rows; each sorted partition
-    numbers its rows locally; a table with one row per partition gives each
-    partition its offset and is broadcast back.  That table is bounded by the
-    partition count, never by the data.  The sorted rows are checkpointed to
-    the shared checkpoint folder so both passes see identical partitions,
-    even if an executor is lost in between.
+    numbers its rows locally.  The per-partition row counts, one small row
+    per partition and never more, are collected and turned into offsets
+    that are broadcast back.  The sorted rows are checkpointed to the
+    shared checkpoint folder so the counting pass and the numbering pass see
+    identical partitions, even if an executor is lost in between.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     ordered = df.orderBy(*order).withColumn(_POS, F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
     part = F.shiftright(F.col(_POS), _ROW_BITS)
-    counts = ordered.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(_PART, (F.sum(_COUNT).over(running) - F.col(_COUNT)).alias(_OFFSET))
-    numbered = ordered.join(F.broadcast(offsets), part == offsets[_PART])
-    return numbered.select(
+    counts = sorted(tuple(r) for r in ordered.groupBy(part.alias(_PART)).count().collect())
+    offsets, running = [], start
+    for partition, count in counts:
+        offsets.append((partition, running))
+        running += count
+    table = spark.createDataFrame(offsets, f"{_PART} long, {_OFFSET} long")
+    numbered = ordered.join(F.broadcast(table), part == table[_PART])
+    result = numbered.select(
         *[ordered[c] for c in df.columns],
-        (F.lit(start).cast("long") + F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_ROW_MASK)))
-        .alias(name))
+        (F.col(_OFFSET) + F.col(_POS).bitwiseAND(F.lit(_ROW_MASK))).alias(name))
+    return result, running - start
+
+
+def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str,
+                    start: int = 1) -> DataFrame:
+    """``number_in_order_counted`` without the count."""
+    return number_in_order_counted(df, order, name, start)[0]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 
 def split_hot_join(big: DataFrame, dim: DataFrame, key: str, weight: str,
-                   max_hot: int = 1000, how: str = "inner") -> DataFrame:
+                   max_hot: int = 1000, how: str = "inner", total: int | None = None) -> DataFrame:
     """Joins ``big`` to ``dim`` on ``key``; ``dim`` has one row per key and ``weight``
     counts the ``big`` rows of that key.
 
@@ -14,8 +14,10 @@ def split_hot_join(big: DataFrame, dim: DataFrame, key: str, weight: str,
     ``max_hot`` of them, so their ``dim`` rows are broadcast and their ``big``
     rows are joined where they lie.  All other keys take a shuffle join whose
     partitions can no longer be dominated by one key.  ``weight`` is dropped.
+    ``total`` is the sum of ``weight`` when the caller already knows it.
     """
-    total = dim.agg(F.sum(weight)).first()[0] or 0
+    if total is None:
+        total = dim.agg(F.sum(weight)).first()[0] or 0
     threshold = max(total // max_hot, 1)
     dim_cols = [c for c in dim.columns if c != weight]
     hot = dim.filter(F.col(weight) > threshold).select(*dim_cols)

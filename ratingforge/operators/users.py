@@ -40,10 +40,14 @@ def number_first_appearances(firsts: DataFrame, start: int = 1) -> DataFrame:
         "rows")
 
 
-def attach_user_ids(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Adds ``user_id`` to every row by exact name; hot names are joined by broadcast."""
+def attach_user_ids(rows: DataFrame, dictionary: DataFrame, total: int | None = None) -> DataFrame:
+    """Adds ``user_id`` to every row by exact name; hot names are joined by broadcast.
+
+    ``dictionary`` carries ``rows``, the number of rows of each name, and
+    ``total`` is their sum when known.
+    """
     return split_hot_join(rows, dictionary.select("username", "user_id", "rows"),
-                          "username", "rows")
+                          "username", "rows", total=total)
 
 
 def known_names(ratings: DataFrame) -> DataFrame:

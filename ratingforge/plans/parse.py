@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratingforge.operators import payloads, users
-from ratingforge.operators.numbering import number_in_order
+from ratingforge.operators.numbering import number_in_order_counted
 from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
@@ -26,9 +26,10 @@ def rating_table(rows: DataFrame, first_rating_id: int = 1, first_user_id: int =
     numbers distinct names (exact text) by their first row.  Both are
     rebuilt from scratch: one global sort of the rows, one aggregate per name.
     """
-    numbered = number_in_order(rows, list(users.ORDER), "rating_id", first_rating_id)
-    dictionary = users.user_dictionary(numbered, first_user_id)
-    return users.attach_user_ids(numbered, dictionary).select(*RATING_COLUMNS)
+    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_rating_id)
+    # One row per user; read by the hot-name split three times.
+    dictionary = users.user_dictionary(numbered, first_user_id).persist()
+    return users.attach_user_ids(numbered, dictionary, total).select(*RATING_COLUMNS)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
 from ratingforge.operators import catalogue, crawl_log, payloads, users
-from ratingforge.operators.numbering import number_in_order
+from ratingforge.operators.numbering import number_in_order_counted
 from ratingforge.plans.parse import RATING_COLUMNS, write_table
 from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
@@ -74,12 +74,14 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
                             "raw_id", "left_anti")
     rows = outcome_rating_rows(pending)
     first_id = (stored.agg(F.max("rating_id")).first()[0] or 0) + 1
-    numbered = number_in_order(rows, list(users.ORDER), "rating_id", first_id)
+    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_id)
     known = users.known_names(stored)
-    fresh = users.extend_dictionary(numbered, stored)
+    # New names with their ids; written and joined, so computed once.
+    fresh = users.extend_dictionary(numbered, stored).persist()
     dictionary = known.unionByName(fresh.select("username", "user_id"))
     counts = numbered.groupBy("username").agg(F.count(F.lit(1)).alias("rows"))
-    joined = users.attach_user_ids(numbered, dictionary.join(counts, "username"))
+    names = dictionary.join(counts, "username").persist()
+    joined = users.attach_user_ids(numbered, names, total)
     new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
                              F.lit(key).alias(ROUND))
     writer = lambda df, path: (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
