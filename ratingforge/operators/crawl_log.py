@@ -44,7 +44,7 @@ def repeated_fetches(log: DataFrame) -> DataFrame:
     Bodies are compared through their minimum and maximum, which combine per
     partition, instead of collecting or counting distinct bodies.
     """
-    ok = payloads.successful(log)
+    ok = payloads.successful_payloads(log)
     grouped = ok.groupBy("url").agg(
         F.count(F.lit(1)).alias("successes"),
         F.min("raw_id").alias("first_raw_id"),
@@ -60,7 +60,7 @@ def repeated_fetches(log: DataFrame) -> DataFrame:
 
 def latest_successful_payloads(log: DataFrame) -> DataFrame:
     """Per url the successful row with the largest raw_id, and the number of successes."""
-    ok = payloads.successful(log)
+    ok = payloads.successful_payloads(log)
     grouped = ok.groupBy("url").agg(
         F.max(F.struct("raw_id", "body", "fetched_at")).alias("_latest"),
         F.count(F.lit(1)).alias("successes"))

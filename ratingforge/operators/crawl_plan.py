@@ -24,7 +24,7 @@ def request_url(base: str, ids: Column, page: Column, include_stats: Column) ->
         F.lit(f"&pagesize={PAGE_SIZE}&page="), page.cast("string"))
 
 
-def sweep_requests(spark: SparkSession, base: str, start: int = SWEEP_START,
+def plan_id_batches(spark: SparkSession, base: str, start: int = SWEEP_START,
                    batches: int = SWEEP_BATCHES, size: int = SWEEP_SIZE) -> DataFrame:
     """Consecutive id batches for page 1 with statistics on; seq equals batch."""
     lo = F.lit(start).cast("long") + F.col("id") * size
@@ -64,11 +64,15 @@ def batch_by_page(pages: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return batched.groupBy("page", "batch").agg(F.array_sort(F.collect_list("item_id")).alias("ids"))
 
 
-def order_requests(batches: DataFrame, base: str, include_stats: bool = False) -> DataFrame:
-    """Numbers batches seq from 0, highest page first, then batch, and renders their URLs."""
-    numbered = number_in_order(batches, [F.col("page").desc(), F.col("batch").asc()], "seq", 0)
+def order_requests(batches: DataFrame) -> DataFrame:
+    """Numbers batches seq from 0 in fetch order: highest page first, then batch."""
+    return number_in_order(batches, [F.col("page").desc(), F.col("batch").asc()], "seq", 0)
+
+
+def build_request_urls(requests: DataFrame, base: str, include_stats: bool = False) -> DataFrame:
+    """Renders each batch as a request URL under ``base``."""
     stats = F.lit(include_stats)
-    return numbered.select(
+    return requests.select(
         "seq", F.col("page").cast("int").alias("page"), "batch", "ids",
         stats.alias("include_stats"),
         request_url(base, F.col("ids"), F.col("page"), stats).alias("url"))
@@ -76,7 +80,8 @@ def order_requests(batches: DataFrame, base: str, include_stats: bool = False) -
 
 def rating_page_requests(current: DataFrame, base: str) -> DataFrame:
     """The rating crawl plan from a one-row-per-item catalogue."""
-    return order_requests(batch_by_page(expand_pages(select_paged_items(current))), base)
+    batches = batch_by_page(expand_pages(select_paged_items(current)))
+    return build_request_urls(order_requests(batches), base)
 
 
 def request_base(log: DataFrame) -> str:

@@ -51,3 +51,9 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str,
                     start: int = 1) -> DataFrame:
     """``number_in_order_counted`` without the count."""
     return number_in_order_counted(df, order, name, start)[0]
+
+
+def assign_row_ids(df: DataFrame, order: Sequence[Column | str], name: str = "rating_id",
+                   start: int = 1) -> DataFrame:
+    """A row key in arrival order: ``number_in_order`` under the name of a key column."""
+    return number_in_order(df, order, name, start)

@@ -22,7 +22,7 @@ FIRST_URL_ID = r"[?&]id=([0-9]+)"
 _DOC = "_doc"
 
 
-def successful(log: DataFrame) -> DataFrame:
+def successful_payloads(log: DataFrame) -> DataFrame:
     """Rows whose status is exactly the text 200; never compared as a number."""
     return spread(log.filter(F.col("status") == F.lit(SUCCESS)))
 
@@ -40,9 +40,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, "raw_id")
 
 
+def sanitize_payloads(df: DataFrame, column: str = "body") -> DataFrame:
+    """Repairs the text of ``column`` for parsing (leading dots, then category C)."""
+    return df.withColumn(column, text.repair_payload(F.col(column)))
+
+
 def clean_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful rows with a body, the body repaired for parsing."""
-    return (successful(log).filter(F.col("body").isNotNull())
+    return (successful_payloads(log).filter(F.col("body").isNotNull())
             .select("raw_id", *keep, text.repair_payload(F.col("body")).alias("body")))
 
 
@@ -175,7 +180,7 @@ def rejected_payloads(log: DataFrame) -> DataFrame:
     payload is parsed once; a rejected one explodes into its single report
     row, an accepted one into none.
     """
-    ok = successful(log).select(
+    ok = successful_payloads(log).select(
         "raw_id", "body", xml.parse_payload(text.repair_payload(F.col("body"))).alias(_DOC))
     doc = F.col(_DOC)
     reason = (F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("empty body"))

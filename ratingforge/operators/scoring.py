@@ -33,6 +33,13 @@ def with_vectors(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFr
     return pairs.join(_user_vectors(user_factors), "user_id").join(_item_vectors(item_factors), "item_id")
 
 
+def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """Adds ``prediction``, the 32-bit dot product of the pair's stored vectors; pairs
+    without both vectors are dropped (cold start)."""
+    scored = with_vectors(pairs, user_factors, item_factors)
+    return scored.withColumn("prediction", dot_float(F.col("_u"), F.col("_v"))).drop("_u", "_v")
+
+
 def score_requests(requests: DataFrame, ratings: DataFrame, user_factors: DataFrame,
                    item_factors: DataFrame) -> DataFrame:
     """request_id, user_id, item_id, prediction for every request the model can answer."""
@@ -51,7 +58,7 @@ def score_rated_pairs(ratings: DataFrame, user_factors: DataFrame, item_factors:
         dot_float(F.col("_u"), F.col("_v")).alias("prediction"))
 
 
-def join_actual_predicted(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
+def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     """Inner equi-join on (user_id, item_id); repeated pairs on both sides multiply."""
     left = ratings.select("rating_id", "user_id", "item_id", "rating")
     right = predictions.select("request_id", "user_id", "item_id", "prediction")

@@ -45,7 +45,7 @@ def resume_item_sweep(spark: SparkSession, folder: str, start: int = crawl_plan.
                       size: int = crawl_plan.SWEEP_SIZE) -> DataFrame:
     """Id-sweep requests the log does not hold as successful responses."""
     log = read_table(spark, folder, "response_log")
-    plan = crawl_plan.sweep_requests(spark, crawl_plan.request_base(log), start, batches, size)
+    plan = crawl_plan.plan_id_batches(spark, crawl_plan.request_base(log), start, batches, size)
     remaining = crawl_plan.remaining_requests(plan, log)
     return write_table(remaining, f"{work_folder(spark, 'resume_item_sweep', folder)}/requests")
 

@@ -14,7 +14,7 @@ from ratingforge.sources.tables import read_table
 ROUND = "load_round"
 
 
-def append_fetch_outcomes(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
+def append_fetch_log(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
     """Appends outcomes to the Parquet log at ``log_path`` in place and returns the log.
 
     Only raw_ids the log does not hold are appended, so a rerun after a stop

@@ -41,7 +41,7 @@ def score_rated_pairs_stored(spark: SparkSession, folder: str) -> DataFrame:
 def join_actual_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Stored ratings joined to request predictions on (user, item)."""
     ratings = read_table(spark, folder, "item_ratings")
-    return scoring.join_actual_predicted(ratings, score_requests_stored(spark, folder))
+    return scoring.join_predictions(ratings, score_requests_stored(spark, folder))
 
 
 def mse_stored_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def top_k_stored_factors(spark: SparkSession, folder: str, k: int = TOP_K_REQUES
     """The k best items for each requested user under the stored model."""
     requests, ratings, uf, itf = _tables(spark, folder, "score_requests", "item_ratings",
                                          "user_factors", "item_factors")
-    return topk.top_k_items(requested_users_with_vectors(requests, ratings, uf), itf, k)
+    return topk.recommend_top_k(requested_users_with_vectors(requests, ratings, uf), itf, k)
 
 
 def name_recommendations(recs: DataFrame, current: DataFrame,
@@ -101,7 +101,7 @@ def named_top_k_stored(spark: SparkSession, folder: str) -> DataFrame:
 def top_k_all_users_stored(spark: SparkSession, folder: str, k: int = TOP_K_EVERYONE) -> DataFrame:
     """The k best items for every user with a stored vector."""
     uf, itf = _tables(spark, folder, "user_factors", "item_factors")
-    return topk.top_k_items(uf, itf, k)
+    return topk.recommend_top_k(uf, itf, k)
 
 
 def factor_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -193,7 +193,7 @@ def test_repeated_pairs_multiply_in_the_join(spark):
     ratings = spark.createDataFrame([(1, "a", 1, 10, 4.0, ""), (2, "a", 1, 10, 5.0, "")], schemas.ITEM_RATINGS)
     predictions = spark.createDataFrame([(7, 1, 10, 1.0), (8, 1, 10, 1.0)],
                                         "request_id long, user_id long, item_id long, prediction float")
-    assert scoring.join_actual_predicted(ratings, predictions).count() == 4
+    assert scoring.join_predictions(ratings, predictions).count() == 4
 
 
 def test_error_metrics(spark):

@@ -55,8 +55,8 @@ def test_append_fetch_outcomes_in_place_and_once(spark, scratch_dir):
     log = read_table(spark, folder, "response_log")
     log.write.parquet(log_path)
     outcomes = read_table(spark, folder, "fetch_outcomes")
-    after = rounds.append_fetch_outcomes(spark, outcomes, log_path)
+    after = rounds.append_fetch_log(spark, outcomes, log_path)
     new_ids = {r.raw_id for r in outcomes.select("raw_id").distinct().collect()}
     assert after.count() == log.count() + len(new_ids - {r.raw_id for r in log.collect()})
-    assert rounds.append_fetch_outcomes(spark, outcomes, log_path).count() == after.count()
+    assert rounds.append_fetch_log(spark, outcomes, log_path).count() == after.count()
     assert after.select("raw_id").distinct().count() == after.count()
