@@ -24,4 +24,6 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key",
                        value: str = "value") -> DataFrame:
-    return spark.sparkContext.sequenceFile(path).toDF([key, value])
+    """Reads (key, value) pairs back; 32-bit integer pairs come back as int columns."""
+    pairs = spark.sparkContext.sequenceFile(path)
+    return spark.createDataFrame(pairs, f"{key} int, {value} int")
