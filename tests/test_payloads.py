@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratingforge.plans import parse
 from tests import brute_force
