@@ -1,5 +1,3 @@
-import math
-
 import pytest
 
 from ratingforge.plans import parse
@@ -9,12 +7,6 @@ from tests.conftest import sf_folder
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
-def _same(a, b):
-    if isinstance(a, float) and isinstance(b, float):
-        return a == b or (math.isnan(a) and math.isnan(b))
-    return a == b
-
-
 @pytest.mark.parametrize("name", FOLDERS)
 def test_extract_ratings_matches_plain_python(spark, name):
     folder = sf_folder(name)
