@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from ratingforge.plans import crawl, export, parse, reports, rounds, stored, train
+from ratingforge.plans import crawl, export, parse, reports, increments, stored, train
 from ratingforge.session import build_session
 from ratingforge.streaming import jobs as streams
 
@@ -25,9 +25,9 @@ JOBS = {
     "latest_successful_payloads": reports.latest_successful_payloads,
     "crawl_completeness": reports.crawl_completeness,
     "stream_fetch_status_counts": streams.run_fetch_status_counts,
-    "append_outcome_ratings": rounds.append_outcome_ratings,
-    "extend_user_dictionary": rounds.extend_user_dictionary,
-    "upsert_catalogue": rounds.upsert_catalogue,
+    "append_outcome_ratings": increments.append_outcome_ratings,
+    "extend_user_dictionary": increments.extend_user_dictionary,
+    "upsert_catalogue": increments.upsert_catalogue,
     "lookup_user_ids": stored.lookup_user_ids,
     "rating_triples": train.rating_triples,
     "export_rate_events": export.export_rate_events,

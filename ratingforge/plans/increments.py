@@ -1,4 +1,4 @@
-"""Jobs for a new round of fetch outcomes: log append, dictionary, ratings, catalogue."""
+"""Jobs for a new batch of fetch outcomes: log append, dictionary, ratings, catalogue."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from ratingforge.plans.parse import RATING_COLUMNS, write_table
 from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
-ROUND = "load_round"
+BATCH = "load_batch"
 
 
 def append_fetch_log(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
@@ -34,14 +34,14 @@ def outcome_rating_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Ids for users first seen in the new fetch round, after the largest stored id."""
+    """Ids for users first seen in the new fetch outcomes, after the largest stored id."""
     ratings = read_table(spark, folder, "item_ratings")
     new_rows = outcome_rating_rows(read_table(spark, folder, "fetch_outcomes"))
     added = users.extend_dictionary(new_rows, ratings).select("username", "user_id")
     return write_table(added, f"{work_folder(spark, 'extend_user_dictionary', folder)}/dictionary_added")
 
 
-def _round_key(outcomes: DataFrame) -> str:
+def _batch_key(outcomes: DataFrame) -> str:
     row = outcomes.agg(F.min("raw_id"), F.max("raw_id"), F.countDistinct("raw_id")).first()
     return f"{row[0]}-{row[1]}-{row[2]}"
 
@@ -54,21 +54,23 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    """Loads the ratings of a fetch round after the stored ones and returns the new rows.
+    """Loads the ratings of a batch of fetch outcomes after the stored ones and returns
+    the new rows.
 
     ``target`` holds the appended rows, the appended dictionary names and the
-    quarantine, each partitioned by round.  A rerun of the same round
-    replaces its own partition; outcomes loaded by an earlier round are
-    skipped, so no outcome is loaded twice.  rating_id continues after the
+    quarantine, each partitioned by load batch (named after the batch's
+    raw_id range and count).  A rerun of the same batch replaces its own
+    partition; outcomes loaded by an earlier batch are skipped, so no
+    outcome is loaded twice.  rating_id continues after the
     largest stored id; known names keep their smallest stored id and new
     names continue the stored numbering.
     """
     spark = ratings.sparkSession
-    key = _round_key(outcomes)
+    key = _batch_key(outcomes)
     added_path, names_path = f"{target}/ratings", f"{target}/dictionary"
     earlier = _read_or_empty(spark, added_path, "rating_id long, username string, user_id long, "
                              "item_id long, rating double, comment string, source_raw_id long, "
-                             f"{ROUND} string").filter(F.col(ROUND) != key)
+                             f"{BATCH} string").filter(F.col(BATCH) != key)
     stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
     pending = outcomes.join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
                             "raw_id", "left_anti")
@@ -83,26 +85,26 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     names = dictionary.join(counts, "username").persist()
     joined = users.attach_user_ids(numbered, names, total)
     new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
-                             F.lit(key).alias(ROUND))
+                             F.lit(key).alias(BATCH))
     writer = lambda df, path: (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                               .partitionBy(ROUND).parquet(path))
+                               .partitionBy(BATCH).parquet(path))
     writer(new_rows, added_path)
-    writer(fresh.select("username", "user_id", F.lit(key).alias(ROUND)), names_path)
+    writer(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
     quarantine = payloads.rejected_payloads(crawl_log.outcomes_as_log_rows(pending))
-    writer(quarantine.withColumn(ROUND, F.lit(key)), f"{target}/rejected")
+    writer(quarantine.withColumn(BATCH, F.lit(key)), f"{target}/rejected")
     back = spark.read.parquet(added_path)
-    return back.filter(F.col(ROUND) == key).select(*RATING_COLUMNS)
+    return back.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
 
 
 def append_outcome_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings of the new fetch round, continuing the stored row keys and user ids."""
+    """The ratings of the new fetch outcomes, continuing the stored row keys and user ids."""
     return append_outcome_ratings_into(read_table(spark, folder, "item_ratings"),
                                        read_table(spark, folder, "fetch_outcomes"),
                                        work_folder(spark, "append_outcome_ratings", folder))
 
 
 def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges the items of the new fetch round into the item table, newest fetch winning."""
+    """Merges the items of the new fetch outcomes into the item table, newest fetch winning."""
     current = catalogue.current_catalogue(read_table(spark, folder, "catalogue"))
     cleaned = crawl_log.successful_outcome_payloads(read_table(spark, folder, "fetch_outcomes"),
                                                     keep=("fetched_at",))
