@@ -9,13 +9,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings a job over the crawl tables relies on: adaptive execution with
-# skew splitting, UTC session time, and Arrow for the few pandas steps.
+# skew splitting, UTC session time, Arrow for the few pandas steps, and
+# removal of checkpoint files once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

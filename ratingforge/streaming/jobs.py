@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ratingforge import schemas
 from ratingforge.operators import payloads
@@ -49,6 +51,14 @@ def _batch_writer(path: str):
     return write
 
 
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The micro-batch outputs under ``path``, or no rows before the first batch."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], StructType(schema.fields + [StructField(_BATCH, LongType())]))
+
+
 def latest_values(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the values of the last micro-batch that updated it."""
     values = [c for c in updates.columns if c not in keys and c != _BATCH]
@@ -78,7 +88,7 @@ def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = log.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("attempts"))
     _run(_update_stream(counts, out))
-    return latest_values(spark.read.parquet(f"{out}/updates"), ["hour", "status"])
+    return latest_values(_read_batches(spark, f"{out}/updates", counts.schema), ["hour", "status"])
 
 
 def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +98,7 @@ def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"),
                                             F.avg("rating").alias("mean_rating"))
     _run(_update_stream(counts, out))
-    return latest_values(spark.read.parquet(f"{out}/updates"), ["item_id"])
+    return latest_values(_read_batches(spark, f"{out}/updates", counts.schema), ["item_id"])
 
 
 def _parse_batches(out: str):
@@ -110,7 +120,9 @@ def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(f"{out}/ratings").drop(_BATCH)
+    rows_schema = payloads.extract_ratings(payloads.clean_payloads(
+        spark.createDataFrame([], schemas.RESPONSE_LOG))).schema
+    return _read_batches(spark, f"{out}/ratings", rows_schema).drop(_BATCH)
 
 
 def run_rate_events(spark: SparkSession, folder: str) -> DataFrame:

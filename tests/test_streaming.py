@@ -76,3 +76,9 @@ def test_hour_is_utc_whatever_the_session_zone(spark):
         assert hour == 1772409600000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_empty_streams_give_empty_results(spark, scratch_dir):
+    assert jobs.run_item_rating_counts(spark, scratch_dir).count() == 0
+    assert jobs.run_load_item_ratings(spark, scratch_dir).count() == 0
+    assert jobs.run_fetch_status_counts(spark, scratch_dir).count() == 0
