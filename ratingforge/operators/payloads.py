@@ -116,13 +116,36 @@ def _explode_items(parsed: DataFrame, problem, keep: tuple[str, ...]) -> DataFra
     return items.filter(F.col("_ip").isNotNull())
 
 
-def extract_ratings(cleaned: DataFrame) -> DataFrame:
-    """One row per comment of each boardgame item in the accepted payloads.
+def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One parse per successful log row, with the verdict of ``problem`` on it.
 
-    Columns: raw_id, item_pos, comment_pos, username, item_id, rating, comment.
+    A rejected payload (including a NULL or empty body) gives one row with
+    its ``reason`` and no item; an accepted payload gives one row per root
+    item with ``reason`` NULL, ``_ip`` (0-based position) and ``item``.
+    Loaders read their rows and their quarantine from this one parse.
     """
-    items = _explode_items(_parsed(cleaned), rating_problem, ()).filter(_is_rated(F.col("item")))
-    comments = items.select(
+    ok = successful_payloads(log).select("raw_id", *keep, "body")
+    doc = xml.parse_payload(text.repair_payload(F.col("body")))
+    parsed = ok.select("raw_id", *keep, F.col("body").alias("_body"), doc.alias(_DOC))
+    d = F.col(_DOC)
+    reason = (F.when(F.col("_body").isNull() | (F.col("_body") == ""), F.lit("empty body"))
+              .otherwise(problem(d)))
+    checked = parsed.select("raw_id", *keep, reason.alias("reason"),
+                            F.when(reason.isNull(), xml.items_of(d)).alias("_items"))
+    rows = checked.select("raw_id", *keep, "reason",
+                          F.posexplode_outer("_items").alias("_ip", "item"))
+    return rows.filter(F.col("reason").isNotNull() | F.col("_ip").isNotNull())
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """raw_id and reason of the payloads rejected in ``checked_items``."""
+    return checked.filter(F.col("reason").isNotNull()).select("raw_id", "reason")
+
+
+def ratings_of(items: DataFrame) -> DataFrame:
+    """Rating rows from accepted item rows (raw_id, _ip, item)."""
+    rated = items.filter(F.col("_ip").isNotNull()).filter(_is_rated(F.col("item")))
+    comments = rated.select(
         "raw_id", (F.col("_ip") + 1).alias("item_pos"),
         xml.integer_or_null(F.col("item._id")).alias("item_id"),
         F.posexplode(xml.comments_of(F.col("item"))).alias("_cp", "c"))
@@ -135,14 +158,13 @@ def extract_ratings(cleaned: DataFrame) -> DataFrame:
         xml.or_empty(F.col("c._value")).alias("comment"))
 
 
-def extract_items(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per kept item of each accepted payload (types `thing` and
-    `videogamehardware` skipped; a missing type is `""` and kept)."""
-    items = _explode_items(_parsed(cleaned), item_problem, keep).filter(_is_kept(F.col("item")))
+def items_of(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Catalogue rows from accepted item rows (raw_id, _ip, item), non-game types skipped."""
+    kept = items.filter(F.col("_ip").isNotNull()).filter(_is_kept(F.col("item")))
     total = F.col("item.comments._totalitems")
     count = F.when(total.isNull() | (total == ""), F.lit(0)).otherwise(
         xml.integer_or_null(total).cast("int"))
-    return items.select(
+    return kept.select(
         "raw_id", *keep,
         (F.col("_ip") + 1).cast("int").alias("item_pos"),
         xml.integer_or_null(F.col("item._id")).alias("item_id"),
@@ -154,6 +176,20 @@ def extract_items(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         count.alias("ratings_count"))
 
 
+def extract_ratings(cleaned: DataFrame) -> DataFrame:
+    """One row per comment of each boardgame item in the accepted payloads.
+
+    Columns: raw_id, item_pos, comment_pos, username, item_id, rating, comment.
+    """
+    return ratings_of(_explode_items(_parsed(cleaned), rating_problem, ()))
+
+
+def extract_items(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per kept item of each accepted payload (types `thing` and
+    `videogamehardware` skipped; a missing type is `""` and kept)."""
+    return items_of(_explode_items(_parsed(cleaned), item_problem, keep), keep)
+
+
 def extract_item_ratings(cleaned_with_url: DataFrame) -> DataFrame:
     """Ratings of payloads whose item id the caller supplies as the first id of the URL.
 

@@ -40,16 +40,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 def load_item_ratings_into(log: DataFrame, target: str) -> DataFrame:
     """The main parse job: writes ``target``/item_ratings (replaced on every run) and
-    ``target``/rejected (the quarantine of payloads that cannot be parsed)."""
-    write_table(payloads.rejected_payloads(log), f"{target}/rejected")
-    return write_table(rating_table(rating_rows(log)), f"{target}/item_ratings")
+    ``target``/rejected, the raw_id and reason of every payload the rating
+    rules reject.  Each payload is parsed once for both outputs."""
+    checked = payloads.checked_items(log, payloads.rating_problem).persist()
+    write_table(payloads.quarantine(checked), f"{target}/rejected")
+    result = write_table(rating_table(payloads.ratings_of(checked)), f"{target}/item_ratings")
+    checked.unpersist()
+    return result
 
 
 def load_catalogue_into(log: DataFrame, target: str) -> DataFrame:
-    """Writes ``target``/items (replaced on every run) and ``target``/rejected."""
-    write_table(payloads.rejected_payloads(log), f"{target}/rejected")
-    items = payloads.extract_items(payloads.clean_payloads(log))
-    return write_table(items, f"{target}/items")
+    """Writes ``target``/items (replaced on every run) and ``target``/rejected, the
+    payloads the item rules reject.  Each payload is parsed once for both."""
+    checked = payloads.checked_items(log, payloads.item_problem).persist()
+    write_table(payloads.quarantine(checked), f"{target}/rejected")
+    result = write_table(payloads.items_of(checked), f"{target}/items")
+    checked.unpersist()
+    return result
 
 
 # ---- jobs over a folder -------------------------------------------------------------

@@ -105,10 +105,10 @@ def _parse_batches(out: str):
     ratings_out, rejected_out = _batch_writer(f"{out}/ratings"), _batch_writer(f"{out}/rejected")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ratings_out(payloads.extract_ratings(payloads.clean_payloads(batch)), batch_id)
-        rejected_out(payloads.rejected_payloads(batch).select("raw_id", "reason"), batch_id)
-        batch.unpersist()
+        checked = payloads.checked_items(batch, payloads.rating_problem).persist()
+        ratings_out(payloads.ratings_of(checked), batch_id)
+        rejected_out(payloads.quarantine(checked), batch_id)
+        checked.unpersist()
     return write
 
 

@@ -223,3 +223,30 @@ def upsert_catalogue(folder):
     for item_id, (_k, item) in best.items():
         merged[item_id] = (item_id, *item[3:])
     return sorted(tuple(v) for v in merged.values())
+
+
+def rejected_by_rating_rules(log):
+    bad = set()
+    for raw_id, _url, _status, body in log:
+        root = parse(body) if body else None
+        if root is None:
+            bad.add(raw_id)
+            continue
+        rated = [it for it in root.findall("item") if it.get("type") == "boardgame"]
+        if any(_int(it.get("id")) is None for it in rated) or any(
+                _num(c.get("rating")) is None for it in rated for c in it.findall("comments/comment")):
+            bad.add(raw_id)
+    return bad
+
+
+def rejected_by_item_rules(log):
+    bad = set()
+    for raw_id, _url, _status, body in log:
+        root = parse(body) if body else None
+        if root is None:
+            bad.add(raw_id)
+            continue
+        kept = [it for it in root.findall("item") if it.get("type", "") not in ("thing", "videogamehardware")]
+        if any(_int(it.get("id")) is None or it.find("name") is None for it in kept):
+            bad.add(raw_id)
+    return bad

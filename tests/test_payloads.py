@@ -1,6 +1,7 @@
 import pytest
 
 from ratingforge.plans import parse
+from ratingforge.plans.parse import load_item_ratings_into
 from tests import brute_force
 from tests.conftest import sf_folder
 
@@ -40,3 +41,18 @@ def test_load_item_ratings_dense_ids(spark, name):
     got = sorted(tuple(r) for r in parse.load_item_ratings(spark, folder).collect())
     want, _ = brute_force.dense_ids(brute_force.extract_ratings(brute_force.successful_log(folder)))
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_loaders_quarantine_what_their_rules_reject(spark, name, scratch_dir):
+    from ratingforge.plans.parse import load_catalogue_into
+    from ratingforge.sources.tables import read_table
+    folder = sf_folder(name)
+    log = read_table(spark, folder, "response_log")
+    load_item_ratings_into(log, f"{scratch_dir}/ratings")
+    load_catalogue_into(log, f"{scratch_dir}/items")
+    successful = brute_force.successful_log(folder)
+    got_r = {r.raw_id for r in spark.read.parquet(f"{scratch_dir}/ratings/rejected").collect()}
+    got_i = {r.raw_id for r in spark.read.parquet(f"{scratch_dir}/items/rejected").collect()}
+    assert got_r == brute_force.rejected_by_rating_rules(successful)
+    assert got_i == brute_force.rejected_by_item_rules(successful)

@@ -7,6 +7,7 @@ import duckdb
 from ratingforge.plans import parse, reports
 from ratingforge.plans.export import RATE_EVENTS_SQL
 from ratingforge.streaming import jobs
+from tests import brute_force
 from tests.conftest import sf_folder
 from tests.sql_compare import assert_same, normalised
 
@@ -64,7 +65,7 @@ def test_streamed_parse_equals_batch_parse(spark, scratch_dir):
     _same_rows(streamed, parse.extract_ratings(spark, source))
     rejected = {r.raw_id for r in spark.read.parquet(
         f"{jobs.work_folder(spark, 'stream_load_item_ratings', scratch_dir)}/rejected").collect()}
-    assert rejected == {r.raw_id for r in parse.rejected_payloads(spark, source).collect()}
+    assert rejected == brute_force.rejected_by_rating_rules(brute_force.successful_log(source))
 
 
 def test_hour_is_utc_whatever_the_session_zone(spark):
