@@ -138,8 +138,12 @@ def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = ()) -> DataFr
 
 
 def quarantine(checked: DataFrame) -> DataFrame:
-    """raw_id and reason of the payloads rejected in ``checked_items``."""
-    return checked.filter(F.col("reason").isNotNull()).select("raw_id", "reason")
+    """raw_id and reason of the payloads rejected in ``checked_items``.
+
+    Only rejected payloads lack an item position there; filtering on that
+    generated column (not on ``reason``) keeps the filter above the parse.
+    """
+    return checked.filter(F.col("_ip").isNull()).select("raw_id", "reason")
 
 
 def ratings_of(items: DataFrame) -> DataFrame:
