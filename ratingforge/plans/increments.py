@@ -46,6 +46,12 @@ def _batch_key(outcomes: DataFrame) -> str:
     return f"{row[0]}-{row[1]}-{row[2]}"
 
 
+def _replace_batch(df: DataFrame, path: str) -> None:
+    """Writes ``df`` into its load-batch partition of ``path``, replacing only that partition."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH).parquet(path))
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -74,7 +80,10 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
     pending = outcomes.join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
                             "raw_id", "left_anti")
-    rows = outcome_rating_rows(pending)
+    # One parse of the pending outcomes serves the rows and the quarantine.
+    checked = payloads.checked_items(crawl_log.outcomes_as_log_rows(pending),
+                                     payloads.rating_problem).persist()
+    rows = payloads.ratings_of(checked)
     first_id = (stored.agg(F.max("rating_id")).first()[0] or 0) + 1
     numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_id)
     known = users.known_names(stored)
@@ -86,12 +95,11 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     joined = users.attach_user_ids(numbered, names, total)
     new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
                              F.lit(key).alias(BATCH))
-    writer = lambda df, path: (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                               .partitionBy(BATCH).parquet(path))
-    writer(new_rows, added_path)
-    writer(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
-    quarantine = payloads.rejected_payloads(crawl_log.outcomes_as_log_rows(pending))
-    writer(quarantine.withColumn(BATCH, F.lit(key)), f"{target}/rejected")
+    _replace_batch(new_rows, added_path)
+    _replace_batch(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
+    _replace_batch(payloads.quarantine(checked).withColumn(BATCH, F.lit(key)), f"{target}/rejected")
+    for cached in (checked, fresh, names):
+        cached.unpersist()
     back = spark.read.parquet(added_path)
     return back.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
 
