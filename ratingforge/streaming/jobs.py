@@ -23,6 +23,14 @@ from ratingforge.sources import events
 
 _BATCH = "batch_id"
 _HOUR_MICROS = 3_600_000_000
+# Part of every stream's work-folder key: raise it when a job's state or
+# output layout changes, so a new version never restarts from an old checkpoint.
+STATE_VERSION = "1"
+
+
+def stream_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` over ``folder`` keeps its checkpoint and outputs."""
+    return work_folder(spark, job, folder, STATE_VERSION)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
@@ -83,7 +91,7 @@ def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     No watermark: a late row of any age still updates its hour.  The state
     holds one row per (hour, status).
     """
-    out = work_folder(spark, "stream_fetch_status_counts", folder)
+    out = stream_folder(spark, "stream_fetch_status_counts", folder)
     log = stream_table(spark, folder, "response_log")
     counts = log.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "status").agg(
         F.count(F.lit(1)).alias("attempts"))
@@ -93,7 +101,7 @@ def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-game rating counts and means while ratings stream in."""
-    out = work_folder(spark, "stream_item_rating_counts", folder)
+    out = stream_folder(spark, "stream_item_rating_counts", folder)
     ratings = stream_table(spark, folder, "item_ratings")
     counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"),
                                             F.avg("rating").alias("mean_rating"))
@@ -114,7 +122,7 @@ def _parse_batches(out: str):
 
 def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Parses rating rows continuously as the log grows; rejected raw_ids go to a quarantine."""
-    out = work_folder(spark, "stream_load_item_ratings", folder)
+    out = stream_folder(spark, "stream_load_item_ratings", folder)
     log = stream_table(spark, folder, "response_log")
     query = (log.writeStream.foreachBatch(_parse_batches(out))
              .option("checkpointLocation", f"{out}/checkpoint")
@@ -127,7 +135,7 @@ def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_rate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Writes a rate event line per streamed rating; the file sink commits each batch once."""
-    out = work_folder(spark, "stream_rate_events", folder)
+    out = stream_folder(spark, "stream_rate_events", folder)
     ratings = stream_table(spark, folder, "item_ratings")
     query = (to_rate_events(ratings).writeStream.format("json")
              .option("path", f"{out}/events")

@@ -64,7 +64,7 @@ def test_streamed_parse_equals_batch_parse(spark, scratch_dir):
     streamed = jobs.run_load_item_ratings(spark, scratch_dir)
     _same_rows(streamed, parse.extract_ratings(spark, source))
     rejected = {r.raw_id for r in spark.read.parquet(
-        f"{jobs.work_folder(spark, 'stream_load_item_ratings', scratch_dir)}/rejected").collect()}
+        f"{jobs.stream_folder(spark, 'stream_load_item_ratings', scratch_dir)}/rejected").collect()}
     assert rejected == brute_force.rejected_by_rating_rules(brute_force.successful_log(source))
 
 
