@@ -33,12 +33,28 @@ def outcome_rating_rows(outcomes: DataFrame) -> DataFrame:
     return payloads.extract_ratings(crawl_log.successful_outcome_payloads(outcomes))
 
 
+def extend_user_dictionary_into(ratings: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
+    """Appends the names first seen in ``outcomes`` to the dictionary at ``target``/dictionary.
+
+    Ids continue after the largest stored id; known names (exact text) keep
+    theirs and get no row.  The names land in the partition of this batch of
+    outcomes, so a rerun replaces them instead of appending them twice.
+    Returns the names added by this batch.
+    """
+    spark = ratings.sparkSession
+    key = _batch_key(outcomes)
+    added = users.extend_dictionary(outcome_rating_rows(outcomes), ratings)
+    _replace_batch(added.select("username", "user_id", F.lit(key).alias(BATCH)),
+                   f"{target}/dictionary")
+    back = spark.read.parquet(f"{target}/dictionary")
+    return back.filter(F.col(BATCH) == key).select("username", "user_id")
+
+
 def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """Ids for users first seen in the new fetch outcomes, after the largest stored id."""
-    ratings = read_table(spark, folder, "item_ratings")
-    new_rows = outcome_rating_rows(read_table(spark, folder, "fetch_outcomes"))
-    added = users.extend_dictionary(new_rows, ratings).select("username", "user_id")
-    return write_table(added, f"{work_folder(spark, 'extend_user_dictionary', folder)}/dictionary_added")
+    return extend_user_dictionary_into(read_table(spark, folder, "item_ratings"),
+                                       read_table(spark, folder, "fetch_outcomes"),
+                                       work_folder(spark, "extend_user_dictionary", folder))
 
 
 def _batch_key(outcomes: DataFrame) -> str:

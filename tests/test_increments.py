@@ -60,3 +60,12 @@ def test_append_fetch_outcomes_in_place_and_once(spark, scratch_dir):
     assert after.count() == log.count() + len(new_ids - {r.raw_id for r in log.collect()})
     assert increments.append_fetch_log(spark, outcomes, log_path).count() == after.count()
     assert after.select("raw_id").distinct().count() == after.count()
+
+
+def test_dictionary_extension_is_appended_once(spark, scratch_dir):
+    folder = sf_folder("sf0.01")
+    ratings, outcomes = read_table(spark, folder, "item_ratings"), read_table(spark, folder, "fetch_outcomes")
+    first = sorted(tuple(r) for r in increments.extend_user_dictionary_into(ratings, outcomes, scratch_dir).collect())
+    again = sorted(tuple(r) for r in increments.extend_user_dictionary_into(ratings, outcomes, scratch_dir).collect())
+    assert first == again
+    assert spark.read.parquet(f"{scratch_dir}/dictionary").count() == len(first)
