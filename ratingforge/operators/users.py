@@ -53,8 +53,7 @@ def attach_user_ids(rows: DataFrame, dictionary: DataFrame, total: int | None =
 def assign_user_ids(rows: DataFrame, start: int = 1) -> DataFrame:
     """Adds ``user_id``: each distinct exact user name numbered from ``start`` by first
     appearance in (raw_id, item_pos, comment_pos) order."""
-    dictionary = user_dictionary(rows, start).persist()
-    return attach_user_ids(rows, dictionary)
+    return attach_user_ids(rows, user_dictionary(rows, start))
 
 
 def known_names(ratings: DataFrame) -> DataFrame:

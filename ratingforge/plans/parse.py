@@ -27,8 +27,8 @@ def rating_table(rows: DataFrame, first_rating_id: int = 1, first_user_id: int =
     rebuilt from scratch: one global sort of the rows, one aggregate per name.
     """
     numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_rating_id)
-    # One row per user; read by the hot-name split three times.
-    dictionary = users.user_dictionary(numbered, first_user_id).persist()
+    # Built on the numbering checkpoint, so the hot-name split re-reads it cheaply.
+    dictionary = users.user_dictionary(numbered, first_user_id)
     return users.attach_user_ids(numbered, dictionary, total).select(*RATING_COLUMNS)
 
 
