@@ -9,9 +9,11 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings a job over the crawl tables relies on: adaptive execution with
-# skew splitting, UTC session time, Arrow for the few pandas steps, and
-# removal of checkpoint files once nothing refers to them.
+# skew splitting, UTC session time, Arrow for the few pandas steps, removal
+# of checkpoint files once nothing refers to them, and no web UI (batch
+# jobs report through logs and, where wanted, Spark's event log).
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
