@@ -42,3 +42,16 @@ def test_numbering_is_dense_and_independent_of_partitioning(spark, keys, parts,
     desc = number_in_order(df, [F.col("k").desc()], "n", start).collect()
     assert sorted((r.k, r.n) for r in desc) == sorted(
         (k, start + i) for i, k in enumerate(sorted(keys, reverse=True)))
+
+
+ALPHABET = ".\u0001\u0007\t\n\u200b\ufeff\u00a0aZ<>&;#\u00e9\U0001f600 "
+
+
+@SETTINGS
+@given(texts=st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=60))
+def test_cleaning_matches_the_plain_rule(spark, texts):
+    from ratingforge.functions.text import repair_payload
+    from tests.brute_force import repair
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.c for r in df.select("i", repair_payload(F.col("t")).alias("c")).collect()}
+    assert got == {i: repair(t) for i, t in enumerate(texts)}
