@@ -4,7 +4,8 @@ Each job reads a table as a file stream, keeps its progress (and any
 aggregation state) in a checkpoint under the work folder, and writes every
 micro-batch idempotently, so a restart resumes where it stopped without
 losing or repeating rows.  ``run_*`` functions process what is available
-and return the final result as a batch DataFrame.
+and return the final result as a batch DataFrame; ``start`` runs the same
+job continuously on a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ratingforge import schemas
 from ratingforge.operators import payloads
@@ -74,39 +75,45 @@ def latest_values(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
-def _update_stream(aggregated: DataFrame, out: str):
-    return (aggregated.writeStream.outputMode("update")
-            .foreachBatch(_batch_writer(f"{out}/updates"))
-            .option("checkpointLocation", f"{out}/checkpoint")
-            .trigger(availableNow=True).start())
-
-
-def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Attempts per UTC hour and exact status while the response log streams in.
-
-    No watermark: a late row of any age still updates its hour.  The state
-    holds one row per (hour, status).
+def _writer_for(job: str, spark: SparkSession, folder: str):
+    """The configured (not yet started) stream writer of ``job`` and its output folder."""
+    out = stream_folder(spark, job, folder)
+    if job == "stream_fetch_status_counts":
+        log = stream_table(spark, folder, "response_log")
+        counts = log.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "status").agg(
+            F.count(F.lit(1)).alias("attempts"))
+        writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
+    elif job == "stream_item_rating_counts":
+        ratings = stream_table(spark, folder, "item_ratings")
+        counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"),
+                                                F.avg("rating").alias("mean_rating"))
+        writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
+    elif job == "stream_load_item_ratings":
+        log = stream_table(spark, folder, "response_log")
+        writer = log.writeStream.foreachBatch(_parse_batches(out))
+    elif job == "stream_rate_events":
+        ratings = stream_table(spark, folder, "item_ratings")
+        writer = to_rate_events(ratings).writeStream.format("json").option("path", f"{out}/events")
+    else:
+        raise ValueError(f"unknown streaming job {job}")
+    return writer.option("checkpointLocation", f"{out}/checkpoint").queryName(job), out
+
+
+def start(job: str, spark: SparkSession, folder: str, interval: str = "1 minute"):
+    """Starts ``job`` as a continuous query with a micro-batch every ``interval``.
+
+    Returns the running StreamingQuery; stop it with ``query.stop()``.  A
+    later start resumes from the same checkpoint.
     """
-    out = stream_folder(spark, "stream_fetch_status_counts", folder)
-    log = stream_table(spark, folder, "response_log")
-    counts = log.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "status").agg(
-        F.count(F.lit(1)).alias("attempts"))
-    _run(_update_stream(counts, out))
-    return latest_values(_read_batches(spark, f"{out}/updates", counts.schema), ["hour", "status"])
+    writer, _out = _writer_for(job, spark, folder)
+    return writer.trigger(processingTime=interval).start()
 
 
-def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per-game rating counts and means while ratings stream in."""
-    out = stream_folder(spark, "stream_item_rating_counts", folder)
-    ratings = stream_table(spark, folder, "item_ratings")
-    counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"),
-                                            F.avg("rating").alias("mean_rating"))
-    _run(_update_stream(counts, out))
-    return latest_values(_read_batches(spark, f"{out}/updates", counts.schema), ["item_id"])
+def _drain(job: str, spark: SparkSession, folder: str) -> str:
+    """Processes everything available to ``job`` now, then stops; returns its output folder."""
+    writer, out = _writer_for(job, spark, folder)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return out
 
 
 def _parse_batches(out: str):
@@ -120,14 +127,29 @@ def _parse_batches(out: str):
     return write
 
 
+def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Attempts per UTC hour and exact status while the response log streams in.
+
+    No watermark: a late row of any age still updates its hour.  The state
+    holds one row per (hour, status).
+    """
+    out = _drain("stream_fetch_status_counts", spark, folder)
+    schema = StructType([StructField("hour", TimestampType()), StructField("status", StringType()),
+                         StructField("attempts", LongType())])
+    return latest_values(_read_batches(spark, f"{out}/updates", schema), ["hour", "status"])
+
+
+def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-game rating counts and means while ratings stream in."""
+    out = _drain("stream_item_rating_counts", spark, folder)
+    schema = StructType([StructField("item_id", LongType()), StructField("ratings", LongType()),
+                         StructField("mean_rating", DoubleType())])
+    return latest_values(_read_batches(spark, f"{out}/updates", schema), ["item_id"])
+
+
 def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Parses rating rows continuously as the log grows; rejected raw_ids go to a quarantine."""
-    out = stream_folder(spark, "stream_load_item_ratings", folder)
-    log = stream_table(spark, folder, "response_log")
-    query = (log.writeStream.foreachBatch(_parse_batches(out))
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    out = _drain("stream_load_item_ratings", spark, folder)
     rows_schema = payloads.extract_ratings(payloads.clean_payloads(
         spark.createDataFrame([], schemas.RESPONSE_LOG))).schema
     return _read_batches(spark, f"{out}/ratings", rows_schema).drop(_BATCH)
@@ -135,11 +157,5 @@ def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_rate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Writes a rate event line per streamed rating; the file sink commits each batch once."""
-    out = stream_folder(spark, "stream_rate_events", folder)
-    ratings = stream_table(spark, folder, "item_ratings")
-    query = (to_rate_events(ratings).writeStream.format("json")
-             .option("path", f"{out}/events")
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    out = _drain("stream_rate_events", spark, folder)
     return events.read_events_jsonl(spark, f"{out}/events")

@@ -83,3 +83,14 @@ def test_empty_streams_give_empty_results(spark, scratch_dir):
     assert jobs.run_item_rating_counts(spark, scratch_dir).count() == 0
     assert jobs.run_load_item_ratings(spark, scratch_dir).count() == 0
     assert jobs.run_fetch_status_counts(spark, scratch_dir).count() == 0
+
+
+def test_continuous_start_resumes_the_same_checkpoint(spark, scratch_dir):
+    source = sf_folder("sf0.01")
+    add_rest = _split_table(source, "item_ratings", "rating_id", scratch_dir)
+    query = jobs.start("stream_rate_events", spark, scratch_dir, interval="1 second")
+    query.processAllAvailable()
+    add_rest()
+    query.processAllAvailable()
+    query.stop()
+    assert_same(jobs.run_rate_events(spark, scratch_dir), source, RATE_EVENTS_SQL)
