@@ -40,6 +40,15 @@ def resume_rating_crawl(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(remaining, f"{work_folder(spark, 'resume_rating_crawl', folder)}/requests")
 
 
+def item_sweep_requests(spark: SparkSession, folder: str, start: int = crawl_plan.SWEEP_START,
+                        batches: int = crawl_plan.SWEEP_BATCHES,
+                        size: int = crawl_plan.SWEEP_SIZE) -> DataFrame:
+    """The first crawl's id-sweep plan, with the URL prefix the crawl log uses."""
+    base = crawl_plan.request_base(read_table(spark, folder, "response_log"))
+    plan = crawl_plan.plan_id_batches(spark, base, start, batches, size)
+    return write_table(plan, f"{work_folder(spark, 'item_sweep_requests', folder)}/requests")
+
+
 def resume_item_sweep(spark: SparkSession, folder: str, start: int = crawl_plan.SWEEP_START,
                       batches: int = crawl_plan.SWEEP_BATCHES,
                       size: int = crawl_plan.SWEEP_SIZE) -> DataFrame:

@@ -271,3 +271,11 @@ def test_retry_and_latest_rules(spark):
     assert latest == [("u", 3, 1), ("v", 2, 1), ("w", 6, 2)]
     repeated = [(r.url, r.same_body) for r in crawl_log.repeated_fetches(log).collect()]
     assert repeated == [("w", True)]
+
+
+def test_id_sweep_plan(spark):
+    plan = crawl_plan.plan_id_batches(spark, "https://api.example.test/thing?", start=1, batches=3, size=2)
+    got = [(r.seq, r.page, r.batch, r.ids, r.include_stats, r.url) for r in plan.orderBy("seq").collect()]
+    assert got[0] == (0, 1, 0, [1, 2], True,
+                      "https://api.example.test/thing?id=1,2&ratingcomments=1&stats=1&pagesize=100&page=1")
+    assert [r[3] for r in got] == [[1, 2], [3, 4], [5, 6]]
