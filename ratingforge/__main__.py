@@ -19,6 +19,7 @@ JOBS = {
     "item_pages": crawl.item_pages,
     "resume_rating_crawl": crawl.resume_rating_crawl,
     "resume_item_sweep": crawl.resume_item_sweep,
+    "item_sweep_requests": crawl.item_sweep_requests,
     "fetch_status_summary": reports.fetch_status_summary,
     "retry_candidates": reports.retry_candidates,
     "repeated_fetches": reports.repeated_fetches,
