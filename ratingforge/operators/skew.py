@@ -22,6 +22,9 @@ def split_hot_join(big: DataFrame, dim: DataFrame, key: str, weight: str,
     dim_cols = [c for c in dim.columns if c != weight]
     hot = dim.filter(F.col(weight) > threshold).select(*dim_cols)
     cold = dim.filter(F.col(weight) <= threshold).select(*dim_cols)
+    if hot.limit(1).count() == 0:
+        # No key is heavy enough to dominate a partition: one plain join, one scan of ``big``.
+        return big.join(cold, key, how)
     hot_part = big.join(F.broadcast(hot), key, how)
     cold_part = big.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key, how)
     return hot_part.unionByName(cold_part)

@@ -31,3 +31,12 @@ def test_numbering_with_one_dominant_leading_key(spark):
     numbered = number_in_order(rows, ["raw_id", "item_pos", "comment_pos"], "n")
     got = [r.n for r in numbered.orderBy("item_pos", "comment_pos").collect()]
     assert got == list(range(1, 5001))
+
+
+def test_without_hot_names_the_join_is_plain(spark):
+    rows = spark.createDataFrame([(i, f"user{i % 300}") for i in range(3000)], "raw_id long, username string")
+    dictionary = first_appearances(rows.withColumn("item_pos", F.lit(1)).withColumn("comment_pos", F.lit(1))) \
+        .select("username", F.xxhash64("username").alias("user_id"), "rows")
+    joined = split_hot_join(rows, dictionary, "username", "rows", max_hot=10)
+    assert joined.count() == 3000
+    assert "Union" not in joined._jdf.queryExecution().executedPlan().toString()
