@@ -64,3 +64,13 @@ def test_factor_datasets_round_trip(spark, scratch_dir):
     users, items = factors.load_factors(spark, scratch_dir)
     assert users.select("id", "features").exceptAll(uf).count() == 0
     assert {r.rank for r in items.select("rank").distinct().collect()} == {50}
+
+
+def test_scanned_table_answers_sql(spark, scratch_dir):
+    # Made-up rows; the lookup mirrors asking the database table for one user's id.
+    rows = [(1, "Mira", 4, 5, 8.0, ""), (2, "mira", 9, 5, 7.0, ""), (3, "Mira", 4, 6, 6.0, None)]
+    url = f"jdbc:derby:{scratch_dir}/db3;create=true"
+    jdbc.refresh_table(spark.createDataFrame(rows, schemas.ITEM_RATINGS), url, "R3", export.RATING_COLUMN_TYPES)
+    jdbc.as_table_view(jdbc.jdbc_scan(spark, url, "R3", "rating_id", 2), "scanned_ratings")
+    got = spark.sql("SELECT DISTINCT user_id FROM scanned_ratings WHERE username = 'Mira'").collect()
+    assert [r.user_id for r in got] == [4]
