@@ -24,7 +24,7 @@ _DOC = "_doc"
 
 def successful_payloads(log: DataFrame) -> DataFrame:
     """Rows whose status is exactly the text 200; never compared as a number."""
-    return spread(log.filter(F.col("status") == F.lit(SUCCESS)))
+    return log.filter(F.col("status") == F.lit(SUCCESS))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def sanitize_payloads(df: DataFrame, column: str = "body") -> DataFrame:
 
 def clean_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful rows with a body, the body repaired for parsing."""
-    return (successful_payloads(log).filter(F.col("body").isNotNull())
+    return (spread(successful_payloads(log)).filter(F.col("body").isNotNull())
             .select("raw_id", *keep, text.repair_payload(F.col("body")).alias("body")))
 
 
@@ -124,7 +124,7 @@ def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = ()) -> DataFr
     item with ``reason`` NULL, ``_ip`` (0-based position) and ``item``.
     Loaders read their rows and their quarantine from this one parse.
     """
-    ok = successful_payloads(log).select("raw_id", *keep, "body")
+    ok = spread(successful_payloads(log)).select("raw_id", *keep, "body")
     doc = xml.parse_payload(text.repair_payload(F.col("body")))
     parsed = ok.select("raw_id", *keep, F.col("body").alias("_body"), doc.alias(_DOC))
     d = F.col(_DOC)
@@ -220,7 +220,7 @@ def rejected_payloads(log: DataFrame) -> DataFrame:
     payload is parsed once; a rejected one explodes into its single report
     row, an accepted one into none.
     """
-    ok = successful_payloads(log).select(
+    ok = spread(successful_payloads(log)).select(
         "raw_id", "body", xml.parse_payload(text.repair_payload(F.col("body"))).alias(_DOC))
     doc = F.col(_DOC)
     reason = (F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("empty body"))
