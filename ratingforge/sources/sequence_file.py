@@ -22,8 +22,8 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     df.select(key, value).rdd.map(lambda row: (row[0], row[1])).saveAsSequenceFile(path)
 
 
-def read_sequence_file(spark: SparkSession, path: str, key: str = "key",
-                       value: str = "value") -> DataFrame:
-    """Reads (key, value) pairs back; 32-bit integer pairs come back as int columns."""
+def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value",
+                       key_type: str = "int", value_type: str = "int") -> DataFrame:
+    """Reads (key, value) pairs back as columns of the given types (int or string)."""
     pairs = spark.sparkContext.sequenceFile(path)
-    return spark.createDataFrame(pairs, f"{key} int, {value} int")
+    return spark.createDataFrame(pairs, f"{key} {key_type}, {value} {value_type}")

@@ -279,3 +279,12 @@ def test_id_sweep_plan(spark):
     assert got[0] == (0, 1, 0, [1, 2], True,
                       "https://api.example.test/thing?id=1,2&ratingcomments=1&stats=1&pagesize=100&page=1")
     assert [r[3] for r in got] == [[1, 2], [3, 4], [5, 6]]
+
+
+def test_sequence_file_with_text_values(spark, scratch_dir):
+    # Made-up names keyed by a small id.
+    pairs = spark.createDataFrame([(1, "Mira"), (2, " spaced "), (3, "宮本")], "key int, value string")
+    path = os.path.join(scratch_dir, "names")
+    write_sequence_file(pairs, "key", "value", path)
+    back = read_sequence_file(spark, path, value_type="string")
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "Mira"), (2, " spaced "), (3, "宮本")]
