@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 # Relative standard deviation asked of the distinct-count sketch; 1% keeps
-# every estimate well inside a 5% error budget.
+# every estimate well inside a 5% error budget.  Each item's sketch is then
+# 2^14 six-bit registers (about 12 KB); a task that meets very many items
+# spills its partial aggregation to disk like any other aggregate.
 SKETCH_RSD = 0.01
 
 
