@@ -6,6 +6,7 @@ import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,37 @@ class PieceModel:
         return result
 
 
+class PieceCodec:
+    """A model under both libraries.  ``unlike`` gathers the texts and words that they encode differently."""
+
+    def __init__(self, model_file: str, threads: int):
+        os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
+        from sentencepiece import SentencePieceProcessor
+
+        model = PieceModel.read(model_file)
+        self.ours, self.theirs, self.threads = model.tokenizer(), SentencePieceProcessor(model_file=model_file), threads
+        self.unlike: set[str] = set()
+        self.words = WordTokenizer(self.encode, "", (lambda w: not w or SPACE in w) if model.separable else lambda w: True)
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        found = []
+        for i in range(0, len(texts), 10_000):
+            part = texts[i:i + 10_000]
+            ids = [e.ids if t else [] for t, e in zip(part, self.ours.encode_batch_fast(part, add_special_tokens=False))]
+            self.unlike.update(t for t, x, y in zip(part, ids, self.theirs.encode(part, num_threads=self.threads)) if x != y)
+            found += ids
+        return found
+
+    def parity(self, texts: list[str | None]) -> list[bool]:
+        return [not self.unlike or t is None or t not in self.unlike and self.unlike.isdisjoint(t.split(" ")) for t in texts]
+
+
+@lru_cache(maxsize=1)
+def _codec(model_file: str, threads: int) -> PieceCodec:
+    """One per worker, so that its tasks share what it knows."""
+    return PieceCodec(model_file, threads)
+
+
 def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encodes whole texts, decodes them again, and compares with the SentencePiece library.
@@ -118,23 +150,13 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2,
     dropped.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
-        from sentencepiece import SentencePieceProcessor
-
-        model = PieceModel.read(model_file)
-        ours, theirs = model.tokenizer(), SentencePieceProcessor(model_file=model_file)
-        cut = (lambda w: not w or SPACE in w) if model.separable else (lambda w: True)
-        mine = WordTokenizer(lambda texts: [e.ids if t else [] for t, e in zip(
-            texts, ours.encode_batch_fast(texts, add_special_tokens=False))], "", cut)
-        check = WordTokenizer(lambda texts: theirs.encode(texts, num_threads=threads), "", cut)
-        for part in slices(batches):
-            (ids, starts), (other, ends) = mine.ids(part.column(1)), check.ids(part.column(1))
-            each = [ids[a:b] for a, b in zip(starts[:-1], starts[1:])]
-            same = [np.array_equal(x, other[a:b]) for x, a, b in zip(each, ends[:-1], ends[1:])]
-            texts = ours.decode_batch([x.tolist() for x in each], skip_special_tokens=False)
+        codec = _codec(model_file, threads)
+        for part in slices(batches, most_bytes=4 << 20):
+            ids, starts = codec.words.ids(part.column(1))
+            texts = codec.ours.decode_batch([ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.ListArray.from_arrays(starts.astype(np.int32), ids.astype(np.int32)),
-                 pa.array(texts, pa.string()), pa.array(same)], ["id", "ids", "text", "parity"])
+                 pa.array(texts, pa.string()), pa.array(codec.parity(part.column(1).to_pylist()))], ["id", "ids", "text", "parity"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratingforge.session import checkpoint_root
+from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
 # A broadcast side holds at most this many keys (16 bytes each, about 32 MB in a task).
@@ -30,12 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Writes ``df`` once to the shared checkpoint folder and goes on from there.
+    """Writes ``df`` once to a table in the shared work folder and goes on from there.
 
-    A lost executor then costs a re-read, and later passes see the same rows.
+    A lost executor then costs a re-read, later passes see the same rows, and the planner knows
+    their size.  The tables stay until the work folder is cleared, as results may still read them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_folder(df.sparkSession, "settled", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def keep_matching(df: DataFrame, keys: DataFrame, column: str, others: bool = False) -> DataFrame:

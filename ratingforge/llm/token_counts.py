@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratingforge.llm.tables import documents, slices, tokenizer_file
-from ratingforge.llm.words import REMEMBERED, any_per_text, split_words
+from ratingforge.llm.words import REMEMBERED, any_per_text, forget_others, split_words
 
 SPACE = "▁"  # stands for a space in the pieces
 
 
+@lru_cache(maxsize=1)
+def _counter(model_file: str) -> PieceCounter:
+    """One per worker, so that its tasks share what it knows."""
+    return PieceCounter(model_file)
+
+
 class PieceCounter:
     """Counts pieces once per distinct pre-token and sums them by the frequencies of a text.
 
@@ -43,8 +50,7 @@ class PieceCounter:
         words = distinct.to_pylist()
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
+            forget_others(self.known, words)
         self.known.update(zip(new, self.pieces(new)))
         per_word = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         counts = np.add.reduceat(per_word[codes], starts[:-1])
@@ -64,7 +70,7 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096,
     empty text has no tokens, repeated rows each get a row, other columns are dropped.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(model_file)
+        counter = _counter(model_file)
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counter.count(part.column(1)))], ["id", "n"])
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words remembered from one slice to the next by a task, about 100 MB.
+# Words that a worker remembers from one slice to the next, about 100 MB.
 REMEMBERED = 500_000
 
 
@@ -36,6 +36,13 @@ def any_per_text(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.logical_or.reduceat(flags, starts[:-1])
 
 
+def forget_others(known: dict, words: list[str]) -> None:
+    """Keeps what is known of ``words``, which has the frequent ones, and drops the rest."""
+    kept = {w: known[w] for w in words if w in known}
+    known.clear()
+    known.update(kept)
+
+
 class WordTokenizer:
     """Token ids of whole texts.
 
@@ -53,8 +60,7 @@ class WordTokenizer:
         known = self.known
         new = [w for w in words if w not in known]
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = words
+            forget_others(known, words)
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
             known.update(zip(part, (np.asarray(x, np.uint32).tobytes() for x in self.encode(part))))
