@@ -97,44 +97,48 @@ def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [part.column(0), pa.array([s.tobytes() for s in shingle_sets(part.column(1))], pa.binary())], ["id", "shingles"])
 
 
+def similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` / 100 or more of their union."""
+    small, large = min(len(x), len(y)), max(len(x), len(y))
+    if 100 * small < percent * large:
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * shared >= percent * (small + large - shared)
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                small, large = min(len(x), len(y)), max(len(x), len(y))
-                if 100 * small < percent * large:
-                    keep.append(False)
-                    continue
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= percent * (small + large - shared))
+            keep = [similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
+                    for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     with_a = pairs.join(sets.toDF("a", "x"), "a")
     return with_a.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similar signatures with different labels in each posting list.
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between texts with different labels in each posting list, whose rows come together.
 
-    Rows come sorted by list.  A pair that meets in several lists is given by the one whose token
-    is the smallest that both texts posted.
+    Signatures pick the pairs whose full sets are compared.  A pair that meets in several lists is
+    left to the one whose token is the smallest that both texts posted.
     """
     def pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids, labels, side = (rows.column(i).to_numpy() for i in (3, 4, 5))
         signs = np.frombuffer(b"".join(rows.column(6).to_pylist()), np.uint8).reshape(-1, COORDINATES)
         posted, token = [set(x) for x in rows.column(7).to_pylist()], rows.column(0)[0].as_py()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column(8)]
         across = rows.column(1)[0] != rows.column(2)[0]
         found = []
         for i in range(len(ids) - 1):
             other = np.flatnonzero((labels[i + 1:] != labels[i]) & ((side[i + 1:] != side[i]) | (not across))) + i + 1
             if len(other):
                 other = other[np.count_nonzero(signs[other] == signs[i], axis=1) >= MATCHES]
-                found += [(i, j) for j in other.tolist() if min(posted[i] & posted[j]) == token]
+                found += [(i, j) for j in other.tolist()
+                          if min(posted[i] & posted[j]) == token and similar(sets[i], sets[j], percent)]
         where = np.array(found, np.int64).reshape(-1, 2)
         return ids[where[:, 0]], ids[where[:, 1]]
 
@@ -167,8 +171,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
        k - t + 1 rarest of either, so only those are listed, and none that is unique.  Passages that
        many texts share are frequent and drop out here.
     3. In each list all members are checked against the first, which joins most copies.
-    4. Only members of a list that are still apart are compared with each other by signature, in
-       blocks, and then by their full sets.
+    4. Only members of a list that are still apart are compared with each other, in blocks, by
+       signature and then by their full sets.  Nothing but links leaves a task.
 
     Texts that are null or have no words have an empty set and link with nothing.  Rows with a null
     id stand alone with a null component, and are kept.  Rows that repeat an id share a component.
@@ -206,9 +210,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
             .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("token", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"),
-                    "id", "label", "side", "signature", "posted"))
-    close = settle(rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j").mapInArrow(_compare, "a long, b long"))
-    more = confirm(close, sets, percent)
+                    "id", "label", "side", "signature", "posted").join(sets, "id")
+            .select("token", "i", "j", "id", "label", "side", "signature", "posted", "shingles"))
+    more = rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j").mapInArrow(
+        lambda batches: _compare(batches, percent), "a long, b long")
     found = components(joined.toDF("a", "b").union(more)).toDF("first", "component")
     component = F.coalesce("component", "first")
     return members.join(found, "first", "left").select(
