@@ -8,9 +8,26 @@ from ratingforge import schemas
 _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 
 
+# What XML allows after the root element: white space, comments and instructions.
+_AFTER_ROOT = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$"
+_DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
+def ends_with_root(text: Column) -> Column:
+    """Whether nothing but comments, instructions and white space follows the root element.
+
+    The reader stops at the root's end and would accept whatever comes after it.
+    """
+    name = F.regexp_extract(text, r"<([A-Za-z_:][^\s/<>]*)", 1)
+    end = F.instr(text, F.concat(F.lit("</"), name))
+    closed = F.substring(text, end, F.length(text)).rlike(r"^</[^<>]+>" + _AFTER_ROOT)
+    return F.when(end > 0, closed).otherwise(text.rlike(r"<[A-Za-z_:][^<>]*/>" + _AFTER_ROOT))
+
+
 def parse_payload(text: Column) -> Column:
-    """The payload as a struct of ``schemas.PAYLOAD``; malformed text lands in the corrupt column."""
-    return F.from_xml(text, schemas.PAYLOAD, schemas.PAYLOAD_OPTIONS)
+    """The payload as a struct of ``schemas.PAYLOAD``; malformed text lands in the corrupt column
+    or, if it goes on after its root element, gives NULL."""
+    return F.when(ends_with_root(text), F.from_xml(text, schemas.PAYLOAD, schemas.PAYLOAD_OPTIONS))
 
 
 def is_well_formed(parsed: Column) -> Column:
@@ -24,8 +41,9 @@ def integer_or_null(text: Column) -> Column:
 
 
 def number_or_null(text: Column) -> Column:
-    """Text holding a decimal number as double, else NULL."""
-    return text.try_cast("double")
+    """Text holding a finite decimal number as double, else NULL."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def items_of(parsed: Column) -> Column:

@@ -93,7 +93,8 @@ def successful_outcome_payloads(outcomes: DataFrame, keep: tuple[str, ...] = ())
 
 
 def crawl_completeness(log: DataFrame) -> DataFrame:
-    """Per boardgame: claimed comment total against comments held on the latest fetch of each page."""
+    """Per boardgame: the largest comment total that any fetch claimed against the comments held on
+    the latest fetch of each page."""
     cleaned = payloads.clean_payloads(log)
     parsed = cleaned.select("raw_id", xml.parse_payload(F.col("body")).alias("_doc"))
     doc = F.col("_doc")
@@ -112,9 +113,9 @@ def crawl_completeness(log: DataFrame) -> DataFrame:
     per_payload = elements.groupBy("item_id", "page", "raw_id").agg(
         F.sum("comments").alias("comments"), F.max("total").alias("total"))
     kept = per_payload.groupBy("item_id", "page").agg(
-        F.max(F.struct("raw_id", "comments", "total")).alias("_k"))
+        F.max(F.struct("raw_id", "comments")).alias("_k"), F.max("total").alias("total"))
     per_item = kept.groupBy("item_id").agg(
-        F.max("_k.total").alias("total_items"),
+        F.max("total").alias("total_items"),
         F.count("page").cast("int").alias("pages_seen"),
         F.sum("_k.comments").cast("long").alias("comments_seen"))
     return per_item.select(

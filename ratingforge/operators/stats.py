@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Relative standard deviation asked of the distinct-count sketch; 1% keeps
-# every estimate well inside a 5% error budget.  Each item's sketch is then
-# 2^14 six-bit registers (about 12 KB); a task that meets very many items
-# spills its partial aggregation to disk like any other aggregate.
-SKETCH_RSD = 0.01
 
 
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -53,15 +48,15 @@ def count_distinct_users(ratings: DataFrame) -> DataFrame:
         F.max("user_id").alias("max_user_id"))
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Per item: exact rows and a HyperLogLog estimate of distinct user names.
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """Per item: rows and the number of distinct user names.
 
-    The sketch has a fixed size per item and merges per partition, so no
-    per-item set of names is ever built.
+    The number is exact: sketches of the size an estimate needs cost more
+    than distinct (item, name) pairs, which combine before the shuffle.
     """
     return ratings.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("ratings"),
-        F.approx_count_distinct("username", rsd).cast("double").alias("raters_estimate"))
+        F.countDistinct("username").cast("double").alias("raters_estimate"))
 
 
 def _ranked_top(counts: DataFrame, key: str, k: int) -> DataFrame:

@@ -12,6 +12,9 @@ from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
 BATCH = "load_batch"
+NAMES = f"username string, user_id long, {BATCH} string"
+ADDED = ("rating_id long, username string, user_id long, item_id long, rating double, comment string, "
+         f"source_raw_id long, {BATCH} string")
 
 
 def append_fetch_log(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
@@ -37,17 +40,19 @@ def extend_user_dictionary_into(ratings: DataFrame, outcomes: DataFrame, target:
     """Appends the names first seen in ``outcomes`` to the dictionary at ``target``/dictionary.
 
     Ids continue after the largest stored id; known names (exact text) keep
-    theirs and get no row.  The names land in the partition of this batch of
-    outcomes, so a rerun replaces them instead of appending them twice.
-    Returns the names added by this batch.
+    theirs and get no row.  Known are the names of ``ratings`` and of all
+    batches before.  The names land in the partition of this batch of
+    outcomes; a rerun finds them there and returns them as they are.
     """
     spark = ratings.sparkSession
-    key = _batch_key(outcomes)
-    added = users.extend_dictionary(outcome_rating_rows(outcomes), ratings)
-    _replace_batch(added.select("username", "user_id", F.lit(key).alias(BATCH)),
-                   f"{target}/dictionary")
-    back = spark.read.parquet(f"{target}/dictionary")
-    return back.filter(F.col(BATCH) == key).select("username", "user_id")
+    key, path = _batch_key(outcomes), f"{target}/dictionary"
+    stored = _read_or_empty(spark, path, NAMES)
+    mine = stored.filter(F.col(BATCH) == key).select("username", "user_id")
+    if mine.isEmpty():
+        known = ratings.select("username", "user_id").union(stored.select("username", "user_id"))
+        added = users.extend_dictionary(outcome_rating_rows(outcomes), known)
+        _replace_batch(added.select("username", "user_id", F.lit(key).alias(BATCH)), path)
+    return _read_or_empty(spark, path, NAMES).filter(F.col(BATCH) == key).select("username", "user_id")
 
 
 def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +75,10 @@ def _replace_batch(df: DataFrame, path: str) -> None:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -81,8 +88,8 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
 
     ``target`` holds the appended rows, the appended dictionary names and the
     quarantine, each partitioned by load batch (named after the batch's
-    raw_id range and count).  A rerun of the same batch replaces its own
-    partition; outcomes loaded by an earlier batch are skipped, so no
+    raw_id range and count).  A rerun of a loaded batch returns its rows as
+    they are; outcomes loaded by an earlier batch are skipped, so no
     outcome is loaded twice.  rating_id continues after the
     largest stored id; known names keep their smallest stored id and new
     names continue the stored numbering.
@@ -90,9 +97,11 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     spark = ratings.sparkSession
     key = _batch_key(outcomes)
     added_path, names_path = f"{target}/ratings", f"{target}/dictionary"
-    earlier = _read_or_empty(spark, added_path, "rating_id long, username string, user_id long, "
-                             "item_id long, rating double, comment string, source_raw_id long, "
-                             f"{BATCH} string").filter(F.col(BATCH) != key)
+    loaded = _read_or_empty(spark, added_path, ADDED)
+    mine = loaded.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
+    if not mine.isEmpty():
+        return mine
+    earlier = loaded.filter(F.col(BATCH) != key)
     stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
     pending = outcomes.join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
                             "raw_id", "left_anti")
@@ -111,12 +120,12 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     joined = users.attach_user_ids(numbered, names, total)
     new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
                              F.lit(key).alias(BATCH))
-    _replace_batch(new_rows, added_path)
     _replace_batch(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
     _replace_batch(payloads.quarantine(checked).withColumn(BATCH, F.lit(key)), f"{target}/rejected")
+    _replace_batch(new_rows, added_path)  # last, as it marks the batch as loaded
     for cached in (checked, fresh, names):
         cached.unpersist()
-    back = spark.read.parquet(added_path)
+    back = _read_or_empty(spark, added_path, ADDED)
     return back.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
 
 

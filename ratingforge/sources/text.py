@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratingforge import schemas
+from ratingforge.functions import xml
 
 
 def write_ratings_csv(ratings: DataFrame, path: str) -> None:
@@ -18,9 +19,14 @@ def write_ratings_csv(ratings: DataFrame, path: str) -> None:
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads lines with the fixed schema user int, item int, rating float.
 
-    A line with a wrong field count or a field that is not a number fails
-    the job instead of being skipped or read as NULL.
+    A line with a wrong field count, an empty one included, or a field that
+    is not a finite number fails the job, whichever columns it reads.
     """
-    return (spark.read.schema(schemas.RATING_TRIPLES)
-            .option("header", "false").option("mode", "FAILFAST")
-            .option("enforceSchema", "true").csv(path))
+    fields = F.split("value", ",", -1)
+    user, item, rating = schemas.RATING_TRIPLES.fields
+    values = [xml.integer_or_null(F.get(fields, 0)).try_cast("int").alias(user.name),
+              xml.integer_or_null(F.get(fields, 1)).try_cast("int").alias(item.name),
+              xml.number_or_null(F.get(fields, 2)).cast("float").alias(rating.name)]
+    complete = (F.size(fields) == 3) & values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull()
+    bad = F.raise_error(F.concat(F.lit("not a rating line: "), F.col("value"))).cast("boolean")
+    return spark.read.text(path).where(F.when(complete, F.lit(True)).otherwise(bad)).select(*values)

@@ -5,7 +5,8 @@ aggregation state) in a checkpoint under the work folder, and writes every
 micro-batch idempotently, so a restart resumes where it stopped without
 losing or repeating rows.  ``run_*`` functions process what is available
 and return the final result as a batch DataFrame; ``start`` runs the same
-job continuously on a processing-time trigger.
+job continuously on a processing-time trigger.  ``files_per_batch`` bounds a
+micro-batch; a new ``version`` starts afresh, as a replaced table needs.
 """
 
 from __future__ import annotations
@@ -26,25 +27,26 @@ _BATCH = "batch_id"
 _HOUR_MICROS = 3_600_000_000
 # Part of every stream's work-folder key: raise it when a job's state or
 # output layout changes, so a new version never restarts from an old checkpoint.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
+FILES_PER_BATCH = 1000
 
 
-def stream_folder(spark: SparkSession, job: str, folder: str) -> str:
+def stream_folder(spark: SparkSession, job: str, folder: str, version: str = "") -> str:
     """Where ``job`` over ``folder`` keeps its checkpoint and outputs."""
-    return work_folder(spark, job, folder, STATE_VERSION)
+    return work_folder(spark, job, folder, STATE_VERSION, version)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Table ``name`` of ``folder`` as a stream of its Parquet files, in stored order.
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream of its Parquet files.
 
-    Files named ``name*.parquet`` are the table; new ones arriving in the
-    folder are picked up by the next micro-batch.
+    Files named ``name*.parquet`` are the table, and so are the part files in
+    folders of such a name.  New files are picked up by the next micro-batch.
+    Tables are append-only: a file that is replaced is not read again.
     """
     return (spark.readStream.schema(schemas.TABLES[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+            .option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 def utc_hour(ts) -> F.Column:
@@ -75,43 +77,44 @@ def latest_values(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
 
 
-def _writer_for(job: str, spark: SparkSession, folder: str):
+def _writer_for(job: str, spark: SparkSession, folder: str, files_per_batch: int, version: str):
     """The configured (not yet started) stream writer of ``job`` and its output folder."""
-    out = stream_folder(spark, job, folder)
+    out = stream_folder(spark, job, folder, version)
     if job == "stream_fetch_status_counts":
-        log = stream_table(spark, folder, "response_log")
+        log = stream_table(spark, folder, "response_log", files_per_batch)
         counts = log.groupBy(utc_hour(F.col("fetched_at")).alias("hour"), "status").agg(
             F.count(F.lit(1)).alias("attempts"))
         writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
     elif job == "stream_item_rating_counts":
-        ratings = stream_table(spark, folder, "item_ratings")
+        ratings = stream_table(spark, folder, "item_ratings", files_per_batch)
         counts = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("ratings"),
                                                 F.avg("rating").alias("mean_rating"))
         writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
     elif job == "stream_load_item_ratings":
-        log = stream_table(spark, folder, "response_log")
+        log = stream_table(spark, folder, "response_log", files_per_batch)
         writer = log.writeStream.foreachBatch(_parse_batches(out))
     elif job == "stream_rate_events":
-        ratings = stream_table(spark, folder, "item_ratings")
+        ratings = stream_table(spark, folder, "item_ratings", files_per_batch)
         writer = to_rate_events(ratings).writeStream.format("json").option("path", f"{out}/events")
     else:
         raise ValueError(f"unknown streaming job {job}")
     return writer.option("checkpointLocation", f"{out}/checkpoint").queryName(job), out
 
 
-def start(job: str, spark: SparkSession, folder: str, interval: str = "1 minute"):
+def start(job: str, spark: SparkSession, folder: str, interval: str = "1 minute",
+          files_per_batch: int = FILES_PER_BATCH, version: str = ""):
     """Starts ``job`` as a continuous query with a micro-batch every ``interval``.
 
     Returns the running StreamingQuery; stop it with ``query.stop()``.  A
     later start resumes from the same checkpoint.
     """
-    writer, _out = _writer_for(job, spark, folder)
+    writer, _out = _writer_for(job, spark, folder, files_per_batch, version)
     return writer.trigger(processingTime=interval).start()
 
 
-def _drain(job: str, spark: SparkSession, folder: str) -> str:
+def _drain(job: str, spark: SparkSession, folder: str, files_per_batch: int, version: str) -> str:
     """Processes everything available to ``job`` now, then stops; returns its output folder."""
-    writer, out = _writer_for(job, spark, folder)
+    writer, out = _writer_for(job, spark, folder, files_per_batch, version)
     writer.trigger(availableNow=True).start().awaitTermination()
     return out
 
@@ -127,35 +130,39 @@ def _parse_batches(out: str):
     return write
 
 
-def run_fetch_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+def run_fetch_status_counts(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
     """Attempts per UTC hour and exact status while the response log streams in.
 
     No watermark: a late row of any age still updates its hour.  The state
     holds one row per (hour, status).
     """
-    out = _drain("stream_fetch_status_counts", spark, folder)
+    out = _drain("stream_fetch_status_counts", spark, folder, files_per_batch, version)
     schema = StructType([StructField("hour", TimestampType()), StructField("status", StringType()),
                          StructField("attempts", LongType())])
     return latest_values(_read_batches(spark, f"{out}/updates", schema), ["hour", "status"])
 
 
-def run_item_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+def run_item_rating_counts(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
     """Running per-game rating counts and means while ratings stream in."""
-    out = _drain("stream_item_rating_counts", spark, folder)
+    out = _drain("stream_item_rating_counts", spark, folder, files_per_batch, version)
     schema = StructType([StructField("item_id", LongType()), StructField("ratings", LongType()),
                          StructField("mean_rating", DoubleType())])
     return latest_values(_read_batches(spark, f"{out}/updates", schema), ["item_id"])
 
 
-def run_load_item_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def run_load_item_ratings(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
     """Parses rating rows continuously as the log grows; rejected raw_ids go to a quarantine."""
-    out = _drain("stream_load_item_ratings", spark, folder)
+    out = _drain("stream_load_item_ratings", spark, folder, files_per_batch, version)
     rows_schema = payloads.extract_ratings(payloads.clean_payloads(
         spark.createDataFrame([], schemas.RESPONSE_LOG))).schema
     return _read_batches(spark, f"{out}/ratings", rows_schema).drop(_BATCH)
 
 
-def run_rate_events(spark: SparkSession, folder: str) -> DataFrame:
+def run_rate_events(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
     """Writes a rate event line per streamed rating; the file sink commits each batch once."""
-    out = _drain("stream_rate_events", spark, folder)
+    out = _drain("stream_rate_events", spark, folder, files_per_batch, version)
     return events.read_events_jsonl(spark, f"{out}/events")

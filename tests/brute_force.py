@@ -6,6 +6,7 @@ no code with the Spark operators.
 
 from __future__ import annotations
 
+import math
 import re
 import unicodedata
 import xml.etree.ElementTree as ET
@@ -32,10 +33,9 @@ def _int(text):
 def _num(text):
     if text is None:
         return None
-    try:
-        return float(text)
-    except ValueError:
+    if not re.fullmatch(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", text):
         return None
+    return float(text) if math.isfinite(float(text)) else None
 
 
 def parse(body):
@@ -161,15 +161,16 @@ def crawl_completeness(log):
             total = None if cm is None else cm.get("totalitems")
             elements.append((raw_id, _int(it.get("id")), page, 0 if not total else _int(total),
                              len(it.findall("comments/comment"))))
-    best = {}
+    best, totals = {}, {}
     for e in elements:
+        totals[e[1]] = max(totals.get(e[1], 0), e[3])
         key = (e[1], e[2])
         if key not in best or e[0] > best[key][0]:
             best[key] = e
     out = {}
     for (item, page), e in best.items():
         total, pages, comments = out.get(item, (0, 0, 0))
-        out[item] = (max(total, e[3]), pages + (page is not None), comments + e[4])
+        out[item] = (totals[item], pages + (page is not None), comments + e[4])
     return sorted((i, t, p, c, t // 100 + 1) for i, (t, p, c) in out.items())
 
 

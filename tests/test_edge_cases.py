@@ -81,8 +81,8 @@ ITEM_PAYLOAD = (
     '<?xml version="1.0" encoding="utf-8"?><items>'
     '<item type="boardgame" id="10"><name type="alternate" value="Second"/>'
     '<name type="primary" value="First"/>'
-    '<comments page="1" totalitems="4188">'
-    '<comment username=" x " rating="9.99" value=""/>'
+    '<comments page="1" totalitems="731">'
+    '<comment username=" x " rating="6.25" value=""/>'
     '<comment username="007" rating="7" value="a&#10;b"/>'
     '<comment username="A &amp; B" rating=" 8 "/></comments></item>'
     '<item id="11"><name value="Untyped"/></item>'
@@ -96,7 +96,7 @@ def test_items_of_one_payload(spark):
     items = payloads.extract_items(payloads.clean_payloads(_log(spark, [ITEM_PAYLOAD])))
     got = sorted(tuple(r)[1:] for r in items.collect())
     assert got == [
-        (1, 10, "boardgame", "Second", "", "", "", 4188),
+        (1, 10, "boardgame", "Second", "", "", "", 731),
         (2, 11, "", "Untyped", "", "", "", 0),
         (4, 13, "boardgameexpansion", "Exp", "", "", "", 5),
     ]
@@ -105,7 +105,7 @@ def test_items_of_one_payload(spark):
 def test_ratings_of_one_payload(spark):
     rows = payloads.extract_ratings(payloads.clean_payloads(_log(spark, [ITEM_PAYLOAD]))).collect()
     got = [(r.item_pos, r.comment_pos, r.username, r.item_id, r.rating, r.comment) for r in rows]
-    assert sorted(got) == [(1, 1, " x ", 10, 9.99, ""), (1, 2, "007", 10, 7.0, "a\nb"),
+    assert sorted(got) == [(1, 1, " x ", 10, 6.25, ""), (1, 2, "007", 10, 7.0, "a\nb"),
                            (1, 3, "A & B", 10, 8.0, "")]
 
 

@@ -94,3 +94,14 @@ def test_continuous_start_resumes_the_same_checkpoint(spark, scratch_dir):
     query.processAllAvailable()
     query.stop()
     assert_same(jobs.run_rate_events(spark, scratch_dir), source, RATE_EVENTS_SQL)
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    source = sf_folder("sf0.01")
+    for table in ("item_ratings", "response_log"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    counts = jobs.run_item_rating_counts(spark, scratch_dir, files_per_batch=2)
+    _same_rows(counts, reports.item_rating_stats(spark, source).select("item_id", "ratings", "mean_rating"))
+    _same_rows(jobs.run_load_item_ratings(spark, scratch_dir), parse.extract_ratings(spark, source))
+    assert_same(jobs.run_fetch_status_counts(spark, scratch_dir), source, reports.STREAM_FETCH_STATUS_COUNTS_SQL)
+    assert_same(jobs.run_rate_events(spark, scratch_dir), source, RATE_EVENTS_SQL)
