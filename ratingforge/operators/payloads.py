@@ -116,15 +116,17 @@ def _explode_items(parsed: DataFrame, problem, keep: tuple[str, ...]) -> DataFra
     return items.filter(F.col("_ip").isNotNull())
 
 
-def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = ()) -> DataFrame:
+def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = (), scanned: bool = True) -> DataFrame:
     """One parse per successful log row, with the verdict of ``problem`` on it.
 
     A rejected payload (including a NULL or empty body) gives one row with
     its ``reason`` and no item; an accepted payload gives one row per root
     item with ``reason`` NULL, ``_ip`` (0-based position) and ``item``.
     Loaders read their rows and their quarantine from this one parse.
+    Rows that come from a shuffle rather than a scan (not ``scanned``) are parsed where they lie.
     """
-    ok = spread(successful_payloads(log)).select("raw_id", *keep, "body")
+    ok = successful_payloads(log)
+    ok = (spread(ok) if scanned else ok).select("raw_id", *keep, "body")
     doc = xml.parse_payload(text.repair_payload(F.col("body")))
     parsed = ok.select("raw_id", *keep, F.col("body").alias("_body"), doc.alias(_DOC))
     d = F.col(_DOC)

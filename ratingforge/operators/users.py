@@ -56,10 +56,16 @@ def assign_user_ids(rows: DataFrame, start: int = 1) -> DataFrame:
     return attach_user_ids(rows, user_dictionary(rows, start))
 
 
-def known_names(ratings: DataFrame) -> DataFrame:
-    """Distinct stored names with the smallest stored id of each (exact text)."""
-    return (ratings.filter(F.col("username").isNotNull())
-            .groupBy("username").agg(F.min("user_id").alias("user_id")))
+def known_names(ratings: DataFrame, asked: DataFrame | None = None) -> DataFrame:
+    """Distinct stored names with the smallest stored id of each (exact text).
+
+    With ``asked`` (a batch's distinct names) only those are looked up, so that
+    the rows of all other names end at the scan when the batch is small.
+    """
+    named = ratings.filter(F.col("username").isNotNull())
+    if asked is not None:
+        named = named.join(asked.select("username"), "username", "left_semi")
+    return named.groupBy("username").agg(F.min("user_id").alias("user_id"))
 
 
 def lookup_user_ids(requests: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -80,6 +86,8 @@ def extend_dictionary(new_rows: DataFrame, ratings: DataFrame) -> DataFrame:
     first_raw_id, first_item_pos, first_comment_pos, rows.
     """
     start = (ratings.agg(F.max("user_id")).first()[0] or 0) + 1
-    firsts = first_appearances(new_rows).join(
-        known_names(ratings).select("username"), "username", "left_anti")
-    return number_first_appearances(firsts, start)
+    firsts = first_appearances(new_rows).persist()
+    unknown = firsts.join(known_names(ratings, firsts), "username", "left_anti")
+    numbered = number_first_appearances(unknown, start)
+    firsts.unpersist()
+    return numbered

@@ -103,27 +103,27 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
         return mine
     earlier = loaded.filter(F.col(BATCH) != key)
     stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
-    pending = outcomes.join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
-                            "raw_id", "left_anti")
+    # Spread over the cores by raw_id, which the steps up to the parse keep.
+    pending = payloads.spread(outcomes).join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
+                                             "raw_id", "left_anti")
     # One parse of the pending outcomes serves the rows and the quarantine.
     checked = payloads.checked_items(crawl_log.outcomes_as_log_rows(pending),
-                                     payloads.rating_problem).persist()
+                                     payloads.rating_problem, scanned=False).persist()
     rows = payloads.ratings_of(checked)
-    first_id = (stored.agg(F.max("rating_id")).first()[0] or 0) + 1
-    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_id)
-    known = users.known_names(stored)
-    # New names with their ids; written and joined, so computed once.
-    fresh = users.extend_dictionary(numbered, stored).persist()
-    dictionary = known.unionByName(fresh.select("username", "user_id"))
-    counts = numbered.groupBy("username").agg(F.count(F.lit(1)).alias("rows"))
-    names = dictionary.join(counts, "username").persist()
+    last_rating, last_user = (n or 0 for n in stored.agg(F.max("rating_id"), F.max("user_id")).first())
+    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", last_rating + 1)
+    # The batch's names are looked up once among the stored ones; the rest are new.
+    batch = users.first_appearances(numbered).persist()
+    known = users.known_names(stored, batch).persist()
+    fresh = users.number_first_appearances(batch.join(known, "username", "left_anti"), last_user + 1).persist()
+    names = known.unionByName(fresh.select("username", "user_id")).join(batch.select("username", "rows"), "username")
     joined = users.attach_user_ids(numbered, names, total)
     new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
                              F.lit(key).alias(BATCH))
     _replace_batch(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
     _replace_batch(payloads.quarantine(checked).withColumn(BATCH, F.lit(key)), f"{target}/rejected")
     _replace_batch(new_rows, added_path)  # last, as it marks the batch as loaded
-    for cached in (checked, fresh, names):
+    for cached in (checked, batch, known, fresh):
         cached.unpersist()
     back = _read_or_empty(spark, added_path, ADDED)
     return back.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
