@@ -41,19 +41,21 @@ def retry_candidates(log: DataFrame) -> DataFrame:
 def repeated_fetches(log: DataFrame) -> DataFrame:
     """Urls fetched successfully two or more times, and whether the bodies agree.
 
-    Bodies are compared through their minimum and maximum, which combine per
-    partition, instead of collecting or counting distinct bodies.
+    Bodies agree if the least and greatest of two 64-bit hashes do, so none is
+    sorted or leaves its partition.
     """
-    ok = payloads.successful_payloads(log)
+    ok = payloads.successful_payloads(log).select(
+        "url", "raw_id", F.when(F.col("body").isNotNull(), F.xxhash64("body")).alias("_x"),
+        F.when(F.col("body").isNotNull(), F.xxhash64("body", F.lit(1))).alias("_y"))
     grouped = ok.groupBy("url").agg(
         F.count(F.lit(1)).alias("successes"),
         F.min("raw_id").alias("first_raw_id"),
         F.max("raw_id").alias("last_raw_id"),
-        F.count("body").alias("_with_body"),
-        F.min("body").alias("_min_body"),
-        F.max("body").alias("_max_body"))
+        F.count("_x").alias("_with_body"),
+        *[f(c).alias(f"{c}_{f.__name__}") for c in ("_x", "_y") for f in (F.min, F.max)])
     same = ((F.col("_with_body") == 0)
-            | ((F.col("_with_body") == F.col("successes")) & (F.col("_min_body") == F.col("_max_body"))))
+            | ((F.col("_with_body") == F.col("successes"))
+               & (F.col("_x_min") == F.col("_x_max")) & (F.col("_y_min") == F.col("_y_max"))))
     return (grouped.filter(F.col("successes") >= 2)
             .select("url", "successes", "first_raw_id", "last_raw_id", same.alias("same_body")))
 

@@ -57,3 +57,8 @@ def test_no_python_rows_in_sql_jobs(spark):
 def test_top_lists_rank_after_a_partial_limit(spark):
     plan = _plan(reports.most_active_users(spark, sf_folder("sf0.01")))
     assert plan.index("Window") < plan.index("TakeOrderedAndProject")
+
+
+def test_repeated_fetches_move_no_bodies(log):
+    plan = _plan(crawl_log.repeated_fetches(log))
+    assert "SortAggregate" not in plan and "min(body" not in plan
