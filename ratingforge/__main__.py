@@ -9,82 +9,43 @@ set it to a folder every executor can reach.
 from __future__ import annotations
 
 import argparse
+import inspect
+from collections.abc import Callable
 
 from ratingforge.plans import crawl, export, parse, reports, increments, stored, train
 from ratingforge.session import build_session
 from ratingforge.streaming import jobs as streams
 
-JOBS = {
-    "rating_page_requests": crawl.rating_page_requests,
-    "item_pages": crawl.item_pages,
-    "resume_rating_crawl": crawl.resume_rating_crawl,
-    "resume_item_sweep": crawl.resume_item_sweep,
-    "item_sweep_requests": crawl.item_sweep_requests,
-    "fetch_status_summary": reports.fetch_status_summary,
-    "retry_candidates": reports.retry_candidates,
-    "repeated_fetches": reports.repeated_fetches,
-    "latest_successful_payloads": reports.latest_successful_payloads,
-    "crawl_completeness": reports.crawl_completeness,
-    "stream_fetch_status_counts": streams.run_fetch_status_counts,
-    "append_outcome_ratings": increments.append_outcome_ratings,
-    "extend_user_dictionary": increments.extend_user_dictionary,
-    "upsert_catalogue": increments.upsert_catalogue,
-    "lookup_user_ids": stored.lookup_user_ids,
-    "rating_triples": train.rating_triples,
-    "export_rate_events": export.export_rate_events,
-    "stream_rate_events": streams.run_rate_events,
-    "database_round_trip": export.database_round_trip,
-    "factor_round_trip": stored.factor_round_trip,
-    "current_catalogue": reports.current_catalogue,
-    "catalogue_type_counts": reports.catalogue_type_counts,
-    "fit_rating_model": train.fit_rating_model,
-    "training_error": train.training_error,
-    "tune_regularisation": train.tune_regularisation,
-    "train_and_compare_models": train.train_and_compare_models,
-    "recommend_top_k_fitted": train.recommend_top_k_fitted,
-    "recommend_named_items": train.recommend_named_items,
-    "top_k_all_users_fitted": train.top_k_all_users_fitted,
-    "model_save_reload": train.model_save_reload,
-    "clean_payloads": parse.clean_payloads,
-    "load_catalogue": parse.load_catalogue,
-    "extract_ratings": parse.extract_ratings,
-    "load_item_ratings": parse.load_item_ratings,
-    "rejected_payloads": parse.rejected_payloads,
-    "ratings_from_item_payloads": parse.ratings_from_item_payloads,
-    "user_dictionary": parse.user_dictionary,
-    "stream_load_item_ratings": streams.run_load_item_ratings,
-    "score_requests_stored": stored.score_requests_stored,
-    "score_rated_pairs_stored": stored.score_rated_pairs_stored,
-    "join_actual_predicted": stored.join_actual_predicted,
-    "mse_stored_factors": stored.mse_stored_factors,
-    "negative_sse_stored_factors": stored.negative_sse_stored_factors,
-    "compare_factor_models": stored.compare_factor_models,
-    "top_k_stored_factors": stored.top_k_stored_factors,
-    "named_top_k_stored": stored.named_top_k_stored,
-    "top_k_all_users_stored": stored.top_k_all_users_stored,
-    "cold_start_requests": stored.cold_start_requests,
-    "item_rating_stats": reports.item_rating_stats,
-    "user_rating_stats": reports.user_rating_stats,
-    "repeated_rating_pairs": reports.repeated_rating_pairs,
-    "count_distinct_users": reports.count_distinct_users,
-    "approx_distinct_raters": reports.approx_distinct_raters,
-    "stream_item_rating_counts": streams.run_item_rating_counts,
-    "most_active_users": reports.most_active_users,
-    "most_rated_items": reports.most_rated_items,
-    "log_to_rate_events": export.log_to_rate_events,
-    "sequence_file_round_trip": export.sequence_file_round_trip,
-}
+MODULES = (crawl, reports, parse, increments, stored, train, export, streams)
+
+
+def _arguments(job: Callable) -> tuple[list[str], list[str]]:
+    """Names of all arguments, and of those without a default."""
+    given = inspect.signature(job).parameters
+    return list(given), [name for name, p in given.items() if p.default is p.empty]
+
+
+def find_jobs() -> dict[str, Callable]:
+    """Every public function over (spark, folder) of the job modules; ``run_x`` of the streams is ``stream_x``."""
+    found = {}
+    for module in MODULES:
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            names, needed = _arguments(job)
+            if job.__module__ == module.__name__ and names[:2] == needed == ["spark", "folder"]:
+                found[name.replace("run_", "stream_", 1) if module is streams else name] = job
+    return {name: job for name, job in found.items() if not name.startswith("_")}
 
 
 def main() -> None:
+    jobs = find_jobs()
     parser = argparse.ArgumentParser(prog="ratingforge", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("folder", help="folder holding <table>.parquet files")
     parser.add_argument("output", help="where the result is written as Parquet (replaced)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args()
     spark = build_session(args.master)
-    JOBS[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
+    jobs[args.job](spark, args.folder).write.mode("overwrite").parquet(args.output)
     spark.stop()
 
 

@@ -6,6 +6,7 @@ import sys
 
 import duckdb
 
+from ratingforge.__main__ import find_jobs
 from tests.conftest import sf_folder
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -23,3 +24,9 @@ def test_runner_writes_the_job_result(scratch_dir):
     want = con.execute(f"select count(distinct item_id), count(*) from "
                        f"'{sf_folder('sf0.001')}/item_ratings.parquet'").fetchone()
     assert got == want
+
+
+def test_runner_finds_batch_and_stream_jobs():
+    jobs = find_jobs()
+    assert {"load_item_ratings", "recommend_named_items", "stream_rate_events"} <= jobs.keys()
+    assert "stream_table" not in jobs  # a helper that needs more than a folder
