@@ -10,6 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ratingforge.llm.tables import documents, slices, tokenizer_file
@@ -17,7 +18,7 @@ from ratingforge.llm.words import WordTokenizer
 
 SPACE = "▁"  # stands for a space in the pieces
 UNIGRAM, BPE = 1, 2
-UNKNOWN, CONTROL, USER_DEFINED = 2, 3, 4  # kinds of pieces
+UNKNOWN, CONTROL, USER_DEFINED, BYTE = 2, 3, 4, 6  # kinds of pieces
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -75,6 +76,11 @@ class PieceModel:
                 model.dummy_prefix, model.extra_spaces_go = bool(rules.get(3, 1)), bool(rules.get(4, 1))
         return model
 
+    def surfaces(self) -> pa.Array:
+        """The bytes that each piece stands for in a text; a byte piece is written <0xNN>."""
+        return pa.array([bytes([int(p[3:-1], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode()
+                         for p, _, kind in self.pieces], pa.large_binary())
+
     @property
     def separable(self) -> bool:
         """Whether no piece has a space after another character, so that texts can be cut at spaces."""
@@ -118,6 +124,7 @@ class PieceCodec:
 
         model = PieceModel.read(model_file)
         self.ours, self.theirs, self.threads = model.tokenizer(), SentencePieceProcessor(model_file=model_file), threads
+        self.surfaces, self.lead = model.surfaces(), " " if model.dummy_prefix else ""
         self.unlike: set[str] = set()
         self.words = WordTokenizer(self.encode, "", (lambda w: not w or SPACE in w) if model.separable else lambda w: True)
 
@@ -130,6 +137,26 @@ class PieceCodec:
             found += ids
         return found
 
+    def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+        """The texts whose ids follow each other in ``ids``, each from its place in ``starts``.
+
+        The bytes of all pieces lie in a row, and texts are cut from them.  Ids that give broken characters, which no
+        text encodes to, are left to the library's decoder.
+        """
+        parts = self.surfaces.take(pa.array(ids))
+        _, offsets, data = parts.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(ids) + 1) if len(ids) else np.zeros(1, np.int64)
+        joined = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1,
+                                       [None, pa.py_buffer(offsets[starts]), data or pa.py_buffer(b"")])
+        try:
+            texts = joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            lists = [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])]
+            return pa.array(self.ours.decode_batch(lists, skip_special_tokens=False), pa.string())
+        if self.lead:
+            texts = pc.if_else(pc.starts_with(texts, self.lead), pc.utf8_slice_codeunits(texts, 1), texts)
+        return texts.cast(pa.string())
+
     def parity(self, texts: list[str | None]) -> list[bool]:
         return [not self.unlike or t is None or t not in self.unlike and self.unlike.isdisjoint(t.split(" ")) for t in texts]
 
@@ -153,10 +180,9 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2,
         codec = _codec(model_file, threads)
         for part in slices(batches, most_bytes=4 << 20):
             ids, starts = codec.words.ids(part.column(1))
-            texts = codec.ours.decode_batch([ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])], skip_special_tokens=False)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.ListArray.from_arrays(starts.astype(np.int32), ids.astype(np.int32)),
-                 pa.array(texts, pa.string()), pa.array(codec.parity(part.column(1).to_pylist()))], ["id", "ids", "text", "parity"])
+                 codec.decode(ids, starts), pa.array(codec.parity(part.column(1).to_pylist()))], ["id", "ids", "text", "parity"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
