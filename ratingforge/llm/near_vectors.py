@@ -117,7 +117,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
     flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(width)])
     probes = sizes.select(F.col("code").alias("b"), F.col("blocks").alias("b_blocks"), keys.alias("k")) \
         .select("b", "b_blocks", "k.t", F.explode(F.transform(flips, lambda f: F.col("k.k").bitwiseXOR(f))).alias("k"))
-    near = (index.join(probes, ["t", "k"]).where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
+    # Probes are many times larger than the table they come from, by whose size the planner would broadcast them.
+    near = (index.join(probes.hint("merge"), ["t", "k"]).where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= RADIUS)
             .select("a", "a_blocks", "b", "b_blocks").distinct())
     within = sizes.where("n > 1").select(F.col("code").alias("a"), F.col("blocks").alias("a_blocks"),
                                          F.col("code").alias("b"), F.col("blocks").alias("b_blocks"))
