@@ -13,57 +13,45 @@ from ratingforge.llm.tables import embeddings, settle
 
 BLOCK = 32_768  # indexed vectors, 8 MB at 64 components
 QUERIES = 512  # queries sent to a block at a time
-LEVELS = 16  # of quantised impact
-LACKING = 16  # bits that count the components a vector has not shown
+LEVELS = 16  # of quantised impact, and of coarse values
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors: for each component, its vectors by value."""
+    """Postings of a block of integer vectors, two segments for each component.
+
+    One holds the values rounded down to a coarse step, the other what that leaves out.
+    """
 
     def __init__(self, ids: np.ndarray, data: np.ndarray):
         self.ids, self.data = ids, data
-        self.order = np.argsort(data, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(data.T, self.order, axis=1)
+        step = max(1, -(-int(data.max() - data.min()) // LEVELS))
+        coarse = data // step * step
+        self.segments = np.concatenate([coarse.T, (data - coarse).T]).astype(float, order="C")
+        self.ends = np.stack([self.segments.min(1), self.segments.max(1)])
 
     def top(self, own: int, query: np.ndarray, k: int) -> np.ndarray:
         """Rows and exact scores of the best ``k`` vectors other than ``own``, ties to smaller ids.
 
-        A posting's impact is what it adds to a score beyond the least that its component can add.
-        Segments of postings are added up by descending quantised impact.  What a vector has not
-        shown yet is worth less than the current level for each component it still lacks, so once
-        few vectors can still reach the k-th best sum, these are scored exactly and the rest is
-        proven out.
+        A segment's impact is the most by which it can set two scores apart.  Segments are added up
+        by descending quantised impact.  A vector that trails the k-th best sum by more than the
+        impact still open is proven out; once few are left, these are scored exactly.
         """
-        n, width = self.data.shape
-        ends = query * self.values[:, [0, -1]].T
-        base, most = ends.min(0), int((ends.max(0) - ends.min(0)).max())
-        mine = self.ids == own
-        left = np.flatnonzero(~mine)
-        # From the highest impact down; the last level is 0 and completes all sums.
-        levels = np.arange(LEVELS - 1, -1, -1) * -(-most // LEVELS)
-        used = np.flatnonzero(query)
-        cuts = []
-        for c in used:
-            # weight * value - base >= level
-            if query[c] > 0:
-                cuts.append([n, *np.searchsorted(self.values[c], -(-(levels + base[c]) // query[c])).tolist()])
-            else:
-                cuts.append([0, *np.searchsorted(self.values[c], (levels + base[c]) // query[c], "right").tolist()])
-        # Each vector's sum, and in the low bits how many components it lacks.
-        state = np.full(n, len(used), np.int64)
-        for i, level in enumerate(levels.tolist()):
-            for c, cut in zip(used.tolist(), cuts):
-                a, b = sorted((cut[i], cut[i + 1]))
-                if a < b:
-                    state[self.order[c, a:b]] += ((query[c] * self.values[c, a:b] - base[c]) << LACKING) - 1
-            if len(left) <= k or level == 0:
-                break
-            sums, lacking = state[left] >> LACKING, state[left] & ((1 << LACKING) - 1)
-            bar = np.partition(sums, len(sums) - k)[len(sums) - k]
-            possible = sums + lacking * (level - 1) >= bar
-            if np.count_nonzero(possible) <= max(4 * k, n // 16):
-                left = left[possible]
+        n = len(self.ids)
+        left = np.flatnonzero(self.ids != own)
+        weights = np.tile(query, 2).astype(float)
+        impact = np.abs(weights) * (self.ends[1] - self.ends[0])
+        level = np.ceil(impact * (LEVELS / max(impact.max(), 1)))
+        sums, product, still_open = np.zeros(n), np.empty(n), impact.sum()
+        for current in np.unique(level[level > 0])[::-1]:
+            if len(left) <= max(4 * k, n // 16):
                 break
+            for s in np.flatnonzero(level == current):
+                sums += np.multiply(self.segments[s], weights[s], out=product)
+                still_open -= impact[s]
+            if still_open < sums.max() - sums.min():
+                reached = sums[left]
+                bar = np.partition(reached, len(left) - k)[len(left) - k]
+                left = left[reached + still_open >= bar]
         scores = self.data[left] @ query
         best = np.lexsort((self.ids[left], -scores))[:k]
         return np.stack([self.ids[left][best], scores[best]])
@@ -79,8 +67,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), the id column and ``score``.
     A row isn't its own result.  Vectors that are null, empty, of an unusual length or with null or
-    non-finite components take no part.  Vectors have fewer than 65,536
-    components, and scores fit 47 bits.
+    non-finite components take no part.  Scores and their partial
+    sums stay below 2**53.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"), is_query.alias("q")) \
         .where(usable("v") & F.col("id").isNotNull())
