@@ -13,6 +13,7 @@ from ratingforge.llm.tables import embeddings, settle
 
 BLOCK = 32_768  # indexed vectors, 8 MB at 64 components
 QUERIES = 512  # queries sent to a block at a time
+LANE = 16  # such groups of queries that one task takes through a block
 LEVELS = 16  # of quantised impact, and of coarse values
 
 
@@ -100,8 +101,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     parts = -(-n // BLOCK) or 1
     blocks = settle(ints.select("id", "v").repartition(parts, "id").mapInArrow(pack(BLOCK), "ids binary, data binary")
                     .withColumn("block", F.monotonically_increasing_id()))
-    asked = ints.where("q").select("id", "v").repartition(-(-n // (20 * QUERIES)) or 1, "id") \
-        .mapInArrow(pack(QUERIES), "ids binary, data binary").toDF("query_ids", "query_data")
+    groups = -(-n // (20 * QUERIES)) or 1
+    lanes = -(-groups // LANE)
+    # A lane takes whole partitions, so that one computed again never moves a query to another lane.
+    asked = ints.where("q").select("id", "v").repartition(groups, "id") \
+        .mapInArrow(pack(QUERIES), "ids binary, data binary").toDF("query_ids", "query_data") \
+        .withColumn("lane", F.spark_partition_id() % lanes)
     # Every block of queries gets a row for each block of vectors.
     numbers = [r["block"] for r in blocks.select("block").collect()]
     visits = asked.withColumn("block", F.explode(F.array(*map(F.lit, numbers)).cast("array<long>")))
@@ -119,7 +124,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, [b.shape[1] for b in best])),
                                                   pa.array(found[0]), pa.array(found[1])], ["query_id", "id", "score"])
 
-    found = blocks.join(visits, "block").select("block", "ids", "data", "query_ids", "query_data") \
+    copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    # Merged, the visits of a task come block by block, and each index is built once.
+    found = copies.join(visits.hint("merge"), ["block", "lane"]).select("block", "ids", "data", "query_ids", "query_data") \
         .mapInArrow(search, "query_id long, id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select(
