@@ -80,7 +80,8 @@ DIGIT_WORDS = (
     ("six", "sechs", "seis"), ("seven", "sieben", "sept", "siete"), ("eight", "acht", "huit", "ocho"),
     ("nine", "neun", "neuf", "nueve"))
 _VALUE = {w: str(d) for d, words in enumerate(DIGIT_WORDS) for w in words}
-_WORD = "(?:" + "|".join(sorted(_VALUE, key=len, reverse=True)) + ")"
+# Both cases are spelled out, as ignoring case would let a dotless i stand for an i.
+_WORD = "(?:" + "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in sorted(_VALUE, key=len, reverse=True)) + ")"
 _OPEN, _CLOSE = r"(?<!\s)\s*[\[({<]\s*", r"\s*[\])}>]\s*"
 _DOT = rf"(?:\s+dot\s+|{_OPEN}(?:dot|\.){_CLOSE})"
 
@@ -104,7 +105,7 @@ _INVISIBLE = "­​-‏⁠﻿"
 # Each pattern with what a match becomes.  They run in this order.
 TRANSDUCERS: tuple[tuple[re.Pattern[str], Callable[[re.Match[str]], str]], ...] = (
     (re.compile(f"[{_INVISIBLE}]+"), lambda m: ""),
-    (re.compile(rf"\b{_WORD}(?:[ -]{_WORD})*\b", re.I),
+    (re.compile(rf"\b{_WORD}(?:[ -]{_WORD})*\b"),
      lambda m: "".join(_VALUE[w.lower()] for w in re.split("[ -]", m[0]))),
     (re.compile(r"\bplus\s+(?=[0-9])", re.I), lambda m: "+"),
     # A bare "at" counts only before a domain whose dots are disguised too.
@@ -113,6 +114,7 @@ TRANSDUCERS: tuple[tuple[re.Pattern[str], Callable[[re.Match[str]], str]], ...]
     (re.compile(r"(?<=[A-Za-z0-9]) +@ *(?=[A-Za-z0-9])|(?<=[A-Za-z0-9])@ +(?=[A-Za-z0-9])"), lambda m: "@"),
     (re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I), lambda m: "."),
 )
+_LONE = re.compile(rf"[ ().-]*{_WORD}[ ().-]*")
 # Last labels of a domain name that a disguised address may end in, beside two letters.
 DOMAINS = frozenset(("com", "net", "org", "edu", "gov", "mil", "int", "info", "biz", "name", "example", "test"))
 
@@ -120,9 +122,20 @@ DOMAINS = frozenset(("com", "net", "org", "edu", "gov", "mil", "int", "info", "b
 @lru_cache(maxsize=1)
 def disguise_cue() -> str:
     """A linear-time pattern that matches every text which a transducer could turn into more
-    identifiers."""
+    identifiers.
+
+    A digit word alone is too common to count.  It does beside a digit or another digit word, as in
+    cards and IP addresses, after a plus sign and what a phone number may hold, and with an accent
+    in an e-mail address, which it would cut.
+    """
     strange = re.escape("".join(map(chr, character_map()))) + _INVISIBLE
-    return rf"(?i:\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]| @|@ |\b{_WORD}[ -]{_WORD}\b)|[{strange}]"
+    # The scan's own \s knows ASCII only, that of the transducers all white space.
+    space = "[" + re.escape("".join(c for c in map(chr, range(0x10000)) if c.isspace())) + "]"
+    accented = "(?:" + "|".join(w for w in _VALUE if not w.isascii()) + ")"
+    return "|".join((
+        rf"(?i:\bdot\b|[\[({{<]{space}*(?:at|@|\.){space}*[\])}}>]| @|@ |\bplus{space}+(?:[0-9]|{_WORD}))",
+        rf"(?:[0-9]|\b{_WORD})[ .-]{_WORD}\b|\b{_WORD}[ .-][0-9]|\+[0-9 ().-]*{_WORD}\b",
+        rf"(?i:{accented}[a-z0-9._%+-]*@|@[a-z0-9.-]*{accented})", f"[{strange}]"))
 
 
 class Aligned:
@@ -150,8 +163,9 @@ class Aligned:
 def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Identifiers that show once the disguises are undone, at their places in ``text``.
 
-    Places inside a plain identifier of the same kind, or that no transducer changed, are left
-    out.  A disguised address must end in a usual domain, as "at" and "dot" are also plain words.
+    Left out are places that no transducer changed, that lie inside a plain identifier of the same
+    kind, or that only add a lone digit word to one, as in a number before "one more" or "un".
+    A disguised address must end in a usual domain, as "at" and "dot" are also plain words.
     """
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     view = Aligned(text)
@@ -162,7 +176,9 @@ def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str,
         for a, b in spans:
             start, end = int(view.start[a]), int(view.end[b - 1])
             name = view.text[a:b]
-            if (name != text[start:end] and not any(s <= start and end <= e for s, e in plain[kind])
+            if (name != text[start:end] and not any(
+                    s <= start and end <= e or start <= s and e <= end and _LONE.fullmatch(text[start:s] + text[e:end])
+                    for s, e in plain[kind])
                     and (kind != "email" or _usual(name.rpartition(".")[2].lower()))):
                 found[kind].append((start, end))
     return found

@@ -4,6 +4,7 @@ All names, addresses, numbers and keys here are made up for the tests.
 """
 
 import os
+import random
 import re
 import zlib
 
@@ -129,12 +130,36 @@ def test_bins_equal_best_fit_piece_by_piece():
     ("jo at mail dot example dot com", [("email", 0, 30, False)]), ("look at example.com, at noon dot", []), ("jo＠ex．com", [("email", 0, 9, False)]),
     ("ip 10.0.0.255 and 10.0.0.256", [("ip", 3, 13, True)]), ("4111 1111 1111 1111 and 4111 1111 1111 1112", [("card", 0, 19, True)]),
     ("+1 (555) 010-2030", [("phone", 0, 17, True)]), ("plus one five five five zero one zero", []),
+    ("+1 (555) 010-2030 one more. Un", [("phone", 0, 17, True)]), ("+1 (555) 010-2030. Un x", [("phone", 0, 17, True)]),
     ("plus one five five five zero one zero two zero", [("phone", 0, 46, False)]), ("", []), ("a" * 50_000 + "1" * 50_000, [])])
 def test_identifiers_map_back_to_the_source(text, want):
     assert identifiers.identifiers(text) == want
     assert bool(want) <= len(list(identifiers.promising(pa.array([text, None]))))
 
 
+@pytest.mark.parametrize("text, kind", [
+    ("plus 49 30 1234567", "phone"), ("+four 9 30 1234567", "phone"), ("plus 4 nine 1 five 2 three 4 five", "phone"),
+    ("192.168.one.5", "ip"), ("one.two.three.four", "ip"), ("4111 1111 1111 111 one", "card"), ("fünf@ex.com", "email"),
+    ("jo [\u00a0at\u00a0] ex.com", "email")])
+def test_a_single_disguise_is_searched_for(text, kind):
+    (_, found, disguised), = identifiers.promising(pa.array([text]))
+    assert disguised and kind in [k for k, *_ in identifiers.identifiers(found, disguised)]
+    assert f"<{kind.upper()}>" in identifiers.mask(found, disguised)
+
+
+def test_every_text_with_a_disguised_identifier_is_searched():
+    """On texts put together at random from what identifiers and their disguises are made of."""
+    parts = ["one", "Five", "fünf", "ZÉRO", "f\u0131ve", "plus", "PLUS", "at", "dot", "jo", "ex", "com", "4111", "1111", "192", "30", "7", "255",
+             "+", "@", "(", ")", "[", "]", "-", "\u00a0", "\u200b", "\uff20", *" " * 12, *"." * 5]
+    pick = random.Random(7)
+    texts = ["".join(pick.choices(parts, k=pick.randint(3, 30))) for _ in range(30_000)]
+    texts += [pick.choice(("plus ", "+", "")) + "".join(pick.choice(("one", "4", "nine", "11", "3")) + pick.choice(seps) for _ in range(n))
+              for seps in (" ", ".", "-", " -", ".( )") for n in (4, 9, 14) for _ in range(300)]
+    flagged = {text for _, text, disguised in identifiers.promising(pa.array(texts)) if disguised}
+    hidden = {t for t in texts if any(identifiers.disguised_identifiers(t, identifiers.plain_identifiers(t)).values())}
+    assert len(hidden) > 1000 and not hidden - flagged
+
+
 def test_masking_leaves_other_columns(spark):
     docs = _docs(spark, ["call +1 (555) 010-2030 or jo@ex.com", "clean", None, ""], row=["a", None, "c", "d"])
     assert [tuple(r) for r in identifiers.mask_identifiers(docs).orderBy("doc_id").collect()] == [
