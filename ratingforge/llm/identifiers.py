@@ -115,7 +115,9 @@ TRANSDUCERS: tuple[tuple[re.Pattern[str], Callable[[re.Match[str]], str]], ...]
     (re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I), lambda m: "."),
 )
 _LONE = re.compile(rf"[ ().-]*{_WORD}[ ().-]*")
-# Last labels of a domain name that a disguised address may end in, beside two letters.
+# What stands for a sign of an address but is common in other text, too: "at", "dot", an @ with space around.
+_COMMON = re.compile(r"\s+(?:at|dot)\s+|\s+@\s*|@\s+", re.I)
+# Last labels of a domain name that an address with such a sign may end in, beside two letters.
 DOMAINS = frozenset(("com", "net", "org", "edu", "gov", "mil", "int", "info", "biz", "name", "example", "test"))
 
 
@@ -165,7 +167,8 @@ def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str,
 
     Left out are places that no transducer changed, that lie inside a plain identifier of the same
     kind, or that only add a lone digit word to one, as in a number before "one more" or "un".
-    A disguised address must end in a usual domain, as "at" and "dot" are also plain words.
+    An e-mail address with a bare "at" or "dot" or a loose @ must end in a usual domain, as sentences
+    and program code hold these too.  In brackets or lookalikes they are only disguises.
     """
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     view = Aligned(text)
@@ -179,7 +182,8 @@ def disguised_identifiers(text: str, plain: dict[str, list[Span]]) -> dict[str,
             if (name != text[start:end] and not any(
                     s <= start and end <= e or start <= s and e <= end and _LONE.fullmatch(text[start:s] + text[e:end])
                     for s, e in plain[kind])
-                    and (kind != "email" or _usual(name.rpartition(".")[2].lower()))):
+                    and (kind != "email" or _usual(name.rpartition(".")[2].lower())
+                         or not any(_COMMON.fullmatch(text, view.start[i], view.end[i]) for i in range(a, b) if view.text[i] in "@."))):
                 found[kind].append((start, end))
     return found
 

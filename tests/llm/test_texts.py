@@ -147,6 +147,15 @@ def test_a_single_disguise_is_searched_for(text, kind):
     assert f"<{kind.upper()}>" in identifiers.mask(found, disguised)
 
 
+@pytest.mark.parametrize("text, found", [
+    ("jo [at] startup [dot] dev", True), ("jo (at) firm (dot) cloud", True), ("jo\uff20firm\uff0eonline", True), ("jo@firm[.]online", True),
+    ("jo \u0430t firm d\u043et online", True), ("jo at firm dot com", True), ("jo at home dot matrix", False), ("jo [at] home dot matrix", False),
+    ("a @ b.transpose", False), ("3 @ 4.50", False)])
+def test_only_common_words_need_a_usual_domain(text, found):
+    assert identifiers.identifiers(text) == [("email", 0, len(text), False)] * found
+    assert identifiers.mask(text) == ("<EMAIL>" if found else text)
+
+
 def test_every_text_with_a_disguised_identifier_is_searched():
     """On texts put together at random from what identifiers and their disguises are made of."""
     parts = ["one", "Five", "fünf", "ZÉRO", "f\u0131ve", "plus", "PLUS", "at", "dot", "jo", "ex", "com", "4111", "1111", "192", "30", "7", "255",
