@@ -25,11 +25,12 @@ def keep_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies.
+    """Keeps the document with the smallest id of each group of near copies, which share 80 percent or
+    more of their shingles.
 
     Of rows that repeat an id, one stays.  Rows with a null id all stay.
     """
-    groups = near_text.near_duplicates(docs).where("doc_id is not null")
+    groups = near_text.near_duplicates(docs, percent=80).where("doc_id is not null")
     rows = settle(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows")).where("not kept or rows > 1"))
     rest = keep_matching(docs, rows.select("doc_id"), "doc_id", others=True)
     repeated = rows.where("kept").select("doc_id")

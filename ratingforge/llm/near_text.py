@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,8 @@ from ratingforge.llm.tables import documents, keep_matching, settle, slices, tex
 
 SHINGLE = 5  # words
 COORDINATES = 128
-# Two texts with a similarity of 0.85 agree in 17 of the first 32 coordinates and in 91 of all 128
-# but for about one pair in 100,000.
-POSTED, POSTED_MATCHES = 32, 17
-MATCHES = 91
+POSTED = 32  # coordinates by which texts meet
+MISSED = 1.9e-5  # share of the pairs just similar enough that either match threshold may lose
 BLOCK = 1024  # members of a posting list compared at a time
 
 _RANDOM = np.random.default_rng(20240229)
@@ -29,6 +28,16 @@ _HASH = (_RANDOM.integers(0, 2**64, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _COORDINATE = np.arange(COORDINATES, dtype=np.uint64) * _STEP
 
 
+def least_matches(coordinates: int, percent: int) -> int:
+    """In how many of its coordinates a pair with a similarity of ``percent`` / 100 agrees, but for ``MISSED``."""
+    p, below = percent / 100, 0.0
+    for t in range(coordinates + 1):
+        below += comb(coordinates, t) * p**t * (1 - p)**(coordinates - t)
+        if below > MISSED:
+            return t
+    return coordinates
+
+
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -120,7 +129,7 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_a.join(sets.toDF("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(check, "a long, b long")
 
 
-def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int, matches: int) -> Iterator[pa.RecordBatch]:
     """Links between texts with different labels in each posting list, whose rows come together.
 
     Signatures pick the pairs whose full sets are compared.  A pair that meets in several lists is
@@ -136,7 +145,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         for i in range(len(ids) - 1):
             other = np.flatnonzero((labels[i + 1:] != labels[i]) & ((side[i + 1:] != side[i]) | (not across))) + i + 1
             if len(other):
-                other = other[np.count_nonzero(signs[other] == signs[i], axis=1) >= MATCHES]
+                other = other[np.count_nonzero(signs[other] == signs[i], axis=1) >= matches]
                 found += [(i, j) for j in other.tolist()
                           if min(posted[i] & posted[j]) == token and similar(sets[i], sets[j], percent)]
         where = np.array(found, np.int64).reshape(-1, 2)
@@ -163,8 +172,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     """Groups documents whose shingle sets have ``percent`` / 100 or more of their union in common.
 
     Returns the id column, ``n_shingles``, ``component_id`` (the smallest id that links lead to)
-    and ``kept`` (whether that is the row's own).  ``percent`` is 85 or more: the match thresholds
-    are set for it.
+    and ``kept`` (whether that is the row's own).  The match thresholds follow from ``percent``, which
+    is 30 to 100: less similar texts may agree in none of the coordinates by which they meet.
 
     1. Documents with equal sets become one, whatever their number.
     2. Each posts its signature coordinates.  Two that agree in at least t of k share one of the
@@ -178,6 +187,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     id stand alone with a null component, and are kept.  Rows that repeat an id share a component.
     Other columns are dropped.
     """
+    if not 30 <= percent <= 100:
+        raise ValueError(f"percent must be from 30 to 100, not {percent}")
+    meeting, matches = least_matches(POSTED, percent), least_matches(COORDINATES, percent)
     text = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = settle(text.mapInArrow(_sign, "id long, n long, print_a long, print_b long, tokens array<long>, signature binary"))
     same = signed.where("n > 0 and id is not null").groupBy("n", "print_a", "print_b").agg(F.min("id").alias("first"))
@@ -190,8 +202,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     tokens = single.select("id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1")
     ranked = tokens.join(shared, "token").groupBy("id").agg(F.sort_array(F.collect_set(F.struct("count", "token"))).alias("t"))
-    posted = ranked.where(F.size("t") >= POSTED_MATCHES) \
-        .select("id", F.slice("t.token", F.lit(1), F.size("t") - (POSTED_MATCHES - 1)).alias("posted"))
+    posted = ranked.where(F.size("t") >= meeting) \
+        .select("id", F.slice("t.token", F.lit(1), F.size("t") - (meeting - 1)).alias("posted"))
     posted = settle(posted.join(single.select("id", "signature"), "id"))
     postings = posted.select("id", F.explode("posted").alias("token"))
     lists = settle(postings.groupBy("token").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1"))
@@ -213,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
                     "id", "label", "side", "signature", "posted").join(sets, "id")
             .select("token", "i", "j", "id", "label", "side", "signature", "posted", "shingles"))
     more = rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j").mapInArrow(
-        lambda batches: _compare(batches, percent), "a long, b long")
+        lambda batches: _compare(batches, percent, matches), "a long, b long")
     found = components(joined.toDF("a", "b").union(more)).toDF("first", "component")
     component = F.coalesce("component", "first")
     return members.join(found, "first", "left").select(

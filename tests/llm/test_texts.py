@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ratingforge.llm import identifiers, language_id, near_text, packing, piece_codec, secret_ledger, sharding, token_counts
 from ratingforge.llm.tables import tokenizer_file
 
@@ -189,7 +190,7 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert language_id.fit_languages(docs.limit(0)).languages == []
 
 
-def _groups(texts):
+def _groups(texts, percent=85):
     """Components by comparing all pairs."""
     sets = {}
     for i, t in texts.items():
@@ -200,7 +201,7 @@ def _groups(texts):
         changed = False
         for i in sets:
             for j in sets:
-                if label[j] < label[i] and sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+                if label[j] < label[i] and sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                     label[i], changed = label[j], True
         if not changed:
             break
@@ -217,3 +218,21 @@ def test_near_duplicates_equal_all_pairs(spark, corpus):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_text.near_duplicates(docs).collect()}
     assert found == _groups(texts)
     assert near_text.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_less_similar_copies_are_found_at_80_percent(spark):
+    """Pairs of 200 words with four scattered ones changed share 176 of 216 shingles, with five 171 of 221."""
+    texts = {}
+    for i in range(60):
+        words = [f"w{i}x{k}" for k in range(200)]
+        texts[2 * i] = " ".join(words)
+        for k in range(4 + i % 2):
+            words[20 + 35 * k] = "new"
+        texts[2 * i + 1] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    want = _groups(texts, 80)
+    assert sum(kept for *_, kept in want.values()) == 90
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_text.near_duplicates(docs, 80).collect()} == want
+    assert near_text.near_duplicates(docs).where("not kept").count() == 0
+    assert {r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()} == {i for i, w in want.items() if w[2]}
+    assert [near_text.least_matches(n, 85) for n in (32, 128)] == [17, 91]
