@@ -116,7 +116,7 @@ class PieceModel:
 
 
 class PieceCodec:
-    """A model under both libraries.  ``unlike`` gathers the texts and words that they encode differently."""
+    """A model under both libraries."""
 
     def __init__(self, model_file: str, threads: int):
         os.environ |= {"TOKENIZERS_PARALLELISM": "true", "RAYON_NUM_THREADS": str(threads)}
@@ -125,16 +125,13 @@ class PieceCodec:
         model = PieceModel.read(model_file)
         self.ours, self.theirs, self.threads = model.tokenizer(), SentencePieceProcessor(model_file=model_file), threads
         self.surfaces, self.lead = model.surfaces(), " " if model.dummy_prefix else ""
-        self.unlike: set[str] = set()
         self.words = WordTokenizer(self.encode, "", (lambda w: not w or SPACE in w) if model.separable else lambda w: True)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         found = []
         for i in range(0, len(texts), 10_000):
             part = texts[i:i + 10_000]
-            ids = [e.ids if t else [] for t, e in zip(part, self.ours.encode_batch_fast(part, add_special_tokens=False))]
-            self.unlike.update(t for t, x, y in zip(part, ids, self.theirs.encode(part, num_threads=self.threads)) if x != y)
-            found += ids
+            found += [e.ids if t else [] for t, e in zip(part, self.ours.encode_batch_fast(part, add_special_tokens=False))]
         return found
 
     def decode(self, ids: np.ndarray, starts: np.ndarray) -> pa.Array:
@@ -157,8 +154,10 @@ class PieceCodec:
             texts = pc.if_else(pc.starts_with(texts, self.lead), pc.utf8_slice_codeunits(texts, 1), texts)
         return texts.cast(pa.string())
 
-    def parity(self, texts: list[str | None]) -> list[bool]:
-        return [not self.unlike or t is None or t not in self.unlike and self.unlike.isdisjoint(t.split(" ")) for t in texts]
+    def parity(self, texts: list[str | None], ids: np.ndarray, starts: np.ndarray) -> list[bool]:
+        """Whether the SentencePiece library gives each whole text the ids from its place in ``starts``."""
+        theirs = self.theirs.encode([t or "" for t in texts], num_threads=self.threads)
+        return [x == ids[a:b].tolist() for x, a, b in zip(theirs, starts[:-1], starts[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -172,7 +171,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2,
     """Encodes whole texts, decodes them again, and compares with the SentencePiece library.
 
     Returns the id column, ``ids``, ``text`` (decoded from the ids) and ``parity`` (whether the
-    SentencePiece library gives the same ids).  Batches are encoded by ``threads`` threads a task.
+    SentencePiece library gives the whole text the same ids).  Batches are encoded by ``threads`` threads a task.
     A null text counts as empty and gives no ids, repeated rows each get a row, other columns are
     dropped.
     """
@@ -182,7 +181,7 @@ def encode_pieces(docs: DataFrame, model_file: str, threads: int = 2,
             ids, starts = codec.words.ids(part.column(1))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.ListArray.from_arrays(starts.astype(np.int32), ids.astype(np.int32)),
-                 codec.decode(ids, starts), pa.array(codec.parity(part.column(1).to_pylist()))], ["id", "ids", "text", "parity"])
+                 codec.decode(ids, starts), pa.array(codec.parity(part.column(1).to_pylist(), ids, starts))], ["id", "ids", "text", "parity"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(

@@ -86,6 +86,22 @@ def test_token_counts_and_codec_equal_the_library(spark, corpus):
         assert r.text == model.decode(want[r.doc_id]), texts[r.doc_id]
 
 
+def test_parity_covers_whole_texts():
+    codec = piece_codec.PieceCodec(tokenizer_file("piece_bpe_32k.model"), 1)
+    library = codec.theirs
+
+    class JoinsWords:
+        """Differs from the library only where two words meet."""
+
+        def encode(self, texts, num_threads):
+            return [ids[:-1] if t == "new york" else ids for t, ids in zip(texts, library.encode(texts, num_threads=num_threads))]
+
+    codec.theirs = JoinsWords()
+    texts = ["new", "york", "new york", None, "york new"]
+    ids, starts = codec.words.ids(pa.array(texts))
+    assert codec.parity(texts, ids, starts) == [True, True, False, True, True]
+
+
 def test_packing_keeps_every_token_once(spark, corpus):
     from tokenizers import Tokenizer
 
