@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,9 @@ def usable(vector: str | Column) -> Column:
     return F.coalesce(finite & (F.size(column) > 0), F.lit(False))
 
 
-def usual_length(vectors: DataFrame, column: str) -> int:
-    """The most frequent number of components (the smaller on a tie); 0 without vectors."""
-    found = vectors.groupBy(F.size(column).alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return found["n"] if found else 0
+def lengths(vectors: DataFrame, column: str) -> list[int]:
+    """All numbers of components that occur; only vectors of one length can be compared."""
+    return sorted(r["n"] for r in vectors.select(F.size(column).alias("n")).distinct().collect())
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 50, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -71,25 +71,30 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
     A rotation learnt from ``sample`` vectors, chosen by a hash of their id, turns each vector into
     64 bits.  Codes that agree in a quarter but for one bit at most, and differ in 14 bits at most
     overall, are candidates; the vectors behind them are compared in blocks by their true cosine.
-    Nothing below the threshold is linked.  Of the pairs right at it, about one in twenty has codes
+    Nothing below the threshold is linked.  Vectors of each length are compared among themselves.  Of the pairs right at it, about one in twenty has codes
     that never meet; closer ones are found almost surely.  Equal vectors are compared once.
 
     Returns the id column, ``n_links``, ``component_id`` (the smallest id that links lead to) and
-    ``kept`` (whether it is the row's own).  Vectors that are null, zero, of an unusual length or
-    with null or non-finite components link with nothing.  Ids are unique and not null.
+    ``kept`` (whether it is the row's own).  Vectors that are null, zero or with null or non-finite
+    components link with nothing.  Ids are unique and not null.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"))
     good = rows.where(usable("v") & F.exists("v", lambda x: x != 0))
-    length = usual_length(good, "v")
-    good = good.where(F.size("v") == length).withColumns({"x": F.xxhash64("v"), "y": F.xxhash64("v", F.lit(1))})
+    linked = reduce(DataFrame.union, [_linked(good.where(F.size("v") == n), cosine, sample) for n in lengths(good, "v")],
+                    vectors.sparkSession.createDataFrame([], "id long, n_links long, component_id long"))
+    component = F.coalesce("component_id", "id")
+    return rows.select("id").join(linked, "id", "left").select(
+        F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def _linked(good: DataFrame, cosine: float, sample: int) -> DataFrame:
+    """``id``, ``n_links`` and ``component_id`` of vectors (id, v) that are alike in length."""
+    good = good.withColumns({"x": F.xxhash64("v"), "y": F.xxhash64(F.lit(1), "v")})
     first = good.groupBy("x", "y").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     members = settle(good.select("id", "x", "y").join(first, ["x", "y"]).select("id", "first", "copies"))
     single = settle(good.select("id", "v").join(members.where("id = first").select("id", "copies"), "id"))
     chosen = single.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toPandas()["v"]
-    if not len(chosen):
-        return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"),
-                           F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     unit = _matrix(pa.array(chosen.tolist()))
     centre, projection = learn_rotation(unit)
 
@@ -102,7 +107,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
                 codes = np.packbits(bits, axis=1).view(np.int64).ravel()
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], ["id", "v", "copies", "code"])
 
-    kind = vectors.schema[vector_column].dataType.simpleString()
+    kind = good.schema["v"].dataType.simpleString()
     coded = settle(single.select("id", "v", "copies").mapInArrow(encode, f"id long, v {kind}, copies long, code long"))
     # Vectors of one code are split into blocks, so that no task gathers a whole cluster.
     sizes = settle(coded.groupBy("code").agg(F.count("*").alias("n"))
@@ -149,13 +154,9 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, sample: int = 20_000,
                    .mapInArrow(compare, "a long, b long, links long"))
     links = found.groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("others"))
     groups = components(found).toDF("first", "component")
-    linked = members.join(links, "first", "left").join(groups, "first", "left").select(
+    return members.join(links, "first", "left").join(groups, "first", "left").select(
         "id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("component_id"))
-    component = F.coalesce("component_id", "id")
-    return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
-        F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ratingforge.llm.near_vectors import usable, usual_length
+from ratingforge.llm.near_vectors import lengths, usable
 from ratingforge.llm.tables import embeddings, settle
 
 BLOCK = 32_768  # indexed vectors, 8 MB at 64 components
@@ -67,15 +68,22 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
     block's best; the best of these are a query's result.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), the id column and ``score``.
-    A row isn't its own result.  Vectors that are null, empty, of an unusual length or with null or
-    non-finite components take no part.  Scores and their partial
+    A row isn't its own result.  Vectors are compared with those of their length.  Those that are null,
+    empty or with null or non-finite components take no part.  Ids are unique.  Scores and their partial
     sums stay below 2**53.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("v"), is_query.alias("q")) \
         .where(usable("v") & F.col("id").isNotNull())
-    length = usual_length(rows, "v")
-    ints = settle(rows.where(F.size("v") == length).select(
-        "id", "q", F.transform("v", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
+    ints = settle(rows.select("id", "q", F.transform("v", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
+    found = reduce(DataFrame.union, [_candidates(ints.where(F.size("v") == n), k) for n in lengths(ints, "v")],
+                   vectors.sparkSession.createDataFrame([], "query_id long, id long, score long"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= k).select(
+        "query_id", "rank", F.col("id").alias(id_column), "score")
+
+
+def _candidates(ints: DataFrame, k: int) -> DataFrame:
+    """The best ``k`` of each block for every query among vectors (id, q, v) that are alike in length."""
     n = ints.count()
 
     def pack(size: int):
@@ -126,11 +134,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: int =
 
     copies = blocks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     # Merged, the visits of a task come block by block, and each index is built once.
-    found = copies.join(visits.hint("merge"), ["block", "lane"]).select("block", "ids", "data", "query_ids", "query_data") \
+    return copies.join(visits.hint("merge"), ["block", "lane"]).select("block", "ids", "data", "query_ids", "query_data") \
         .mapInArrow(search, "query_id long, id long, score long")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select(
-        "query_id", "rank", F.col("id").alias(id_column), "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

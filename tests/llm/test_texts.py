@@ -3,6 +3,7 @@
 All names, addresses, numbers and keys here are made up for the tests.
 """
 
+import hashlib
 import os
 import random
 import re
@@ -125,6 +126,23 @@ def test_packing_keeps_every_token_once(spark, corpus):
     assert packing.pack_documents(docs.limit(0), file).count() == 0
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "a", "\u00a0", "!"])
+def test_long_runs_have_the_ids_of_the_library(run):
+    from tokenizers import Tokenizer
+
+    file, texts = tokenizer_file("byte_bpe_50k.json"), [f"x {run * 1_000_000}y", run * 3000, f"a b{run * 999} c"]
+    ids, ends = packing.byte_tokenizer(file).ids(pa.array(texts))
+    library = Tokenizer.from_file(file)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_packed_pieces_carry_their_ids(spark, corpus):
+    docs, texts = corpus
+    rows = packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 256, with_ids=True).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    assert all(len(r.ids) == r.length and zlib.crc32(b"".join(x.to_bytes(4, "little") for x in r.ids)) == r.ids_crc32 for r in rows)
+
+
 def test_bins_equal_best_fit_piece_by_piece():
     lengths = sorted([(i * 37) % 97 + 3 for i in range(500)] + [50] * 40, reverse=True)
     room = []
@@ -154,6 +172,46 @@ def test_identifiers_map_back_to_the_source(text, want):
     assert bool(want) <= len(list(identifiers.promising(pa.array([text, None]))))
 
 
+def _plain(text):
+    """Spans by the patterns as they are written, with the tests of each kind."""
+    def luhn(number):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(number))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = (("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15))
+    return [(kind, *m.span()) for kind, pattern, test in rules for m in re.finditer(pattern, text) if test(m)]
+
+
+def test_plain_identifiers_equal_the_patterns():
+    pick = random.Random(3)
+    parts = ["4111 1111 1111 1111", "10.0.0.1", "+1 (555)", "jo", "@", "ex.com", ".", "-", "+", " ", "1", "25", "300", "é", "(", ")", "%", "4", "0000"]
+    for text in ("".join(pick.choices(parts, k=pick.randint(1, 14))) for _ in range(40_000)):
+        assert [(k, a, b) for k, spans in identifiers.plain_identifiers(text).items() for a, b in spans] == _plain(text), text
+
+
+def test_columns_of_the_document_queries(spark, scratch_dir):
+    texts = ["jo@ex.com é 10.0.0.1 jo (at) mail (dot) com", None, "", "token=abcdefghijklmnop 0123456789abcdef", "10.0.0.1"]
+    _docs(spark, texts).write.parquet(f"{scratch_dir}/documents.parquet")
+    digest = lambda spans: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
+    for r in identifiers.document_identifiers(spark, scratch_dir).collect():
+        text = texts[r.doc_id] or ""
+        assert r.base_sha256 == digest(_plain(text)) and r.spans == ",".join(f"{k}:{a}:{b}" for k, a, b, _ in identifiers.identifiers(text))
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == {0: (2, 1, 0, 0), 4: (0, 1, 0, 0)}.get(r.doc_id, (0, 0, 0, 0))
+    for r in secret_ledger.document_secrets(spark, scratch_dir).collect():
+        assert r.base_sha256 == digest(_secrets(texts[r.doc_id] or "")) and (r.n_assign, r.n_access, r.n_hex) == ((1, 0, 1) if r.doc_id == 3 else (0, 0, 0))
+
+
+def test_empty_tables_give_empty_results(spark, corpus, scratch_dir):
+    none = corpus[0].limit(0)
+    file = tokenizer_file("piece_bpe_32k.model")
+    for found in (identifiers.find_identifiers(none), secret_ledger.find_secrets(none, f"{scratch_dir}/ledger"),
+                  token_counts.count_tokens(none, file), piece_codec.encode_pieces(none, file)):
+        assert found.count() == 0
+
+
 @pytest.mark.parametrize("text, kind", [
     ("plus 49 30 1234567", "phone"), ("+four 9 30 1234567", "phone"), ("plus 4 nine 1 five 2 three 4 five", "phone"),
     ("192.168.one.5", "ip"), ("one.two.three.four", "ip"), ("4111 1111 1111 111 one", "card"), ("fünf@ex.com", "email"),
@@ -199,10 +257,10 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     found = language_id.identify_languages(docs.where(language_id.held_out() & F.col("lang").isNotNull()), model).collect()
     assert sum(r.languages[0].lang == r.lang for r in found) >= 0.97 * len(found)
     long = {r.lang: r.text for r in docs.where("length(text) > 2000 and lang in ('de', 'fr')").collect()}
-    mixed = _docs(spark, [long["de"][:2000] + " " + long["fr"][:2000], None, "", "12 34 !", "a"])
+    mixed = _docs(spark, [long["de"][:2000] + " " + long["fr"][:2000], None, "", "12 34 !", "\u00bd \u00b2 \u2460", "a"])
     both, *rest = [r.languages for r in language_id.identify_languages(mixed, model).orderBy("doc_id").collect()]
     assert {x.lang for x in both} == {"de", "fr"} and 0.3 < both[0].share < 0.7
-    assert [len(x) for x in rest] == [0, 0, 0, 1]
+    assert [len(x) for x in rest] == [0, 0, 0, 0, 1]
     assert language_id.fit_languages(docs.limit(0)).languages == []
 
 
