@@ -156,7 +156,8 @@ class SourceMix:
             "start", F.greatest(F.col("block") * self.block - F.col("before"), F.lit(0)))
         held = cut.select(F.col("number").alias("source"), "block", "row", "id", "start", (F.least(
             (F.col("block") + 1) * self.block - F.col("before"), F.col("size")) - F.col("start")).alias("words"))
-        return self.slots().join(held, ["source", "block"]).select("shard", "source", "block", "row", "id", "start", "words")
+        # Slots are many times more than the plan they come from, by whose size the planner would broadcast them.
+        return self.slots().hint("merge").join(held, ["source", "block"]).select("shard", "source", "block", "row", "id", "start", "words")
 
     def texts(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The pieces with their ``text``, words joined by single spaces, ready to be written by shard.  Ids must be unique."""
