@@ -8,20 +8,27 @@ from ratingforge import schemas
 _INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
 
 
-# What XML allows after the root element: white space, comments and instructions.
-_AFTER_ROOT = r"(?:\s++|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*+$"
+# Comments and instructions, and CDATA, whose "!" stays when the first group replaces a match.
+_NOT_TAGS = r"<!--(?s:.*?)-->|<\?(?s:.*?)\?>|<(!)\[CDATA\[(?s:.*?)\]\]>"
+_REST_OF_TAG = r"""(?:\s(?:[^<>"']++|"[^"]*+"|'[^']*+')*+)?>"""
 _DECIMAL_TEXT = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 
 
 def ends_with_root(text: Column) -> Column:
     """Whether nothing but comments, instructions and white space follows the root element.
 
-    The reader stops at the root's end and would accept whatever comes after it.
+    The reader stops at the root's end and would accept whatever comes after it.  The tags with the root's
+    name are followed from level to level: the root ends where none is open, which must be at the last tag
+    of the text.
     """
-    name = F.regexp_extract(text, r"<([A-Za-z_:][^\s/<>]*)", 1)
-    end = F.instr(text, F.concat(F.lit("</"), name))
-    closed = F.substring(text, end, F.length(text)).rlike(r"^</[^<>]+>" + _AFTER_ROOT)
-    return F.when(end > 0, closed).otherwise(text.rlike(r"<[A-Za-z_:][^<>]*/>" + _AFTER_ROOT))
+    tags = F.regexp_replace(text, _NOT_TAGS, "$1")
+    name = F.regexp_extract(tags, r"<([A-Za-z_:][^\s/<>]*)", 1)
+    same = F.regexp_extract_all(tags, F.concat(F.lit(r"</?\Q"), name, F.lit(r"\E(?:/>|" + _REST_OF_TAG + ")")), F.lit(0))
+    # -1 before the root, 0 after it, and -2 if yet another element follows.
+    step = lambda level, tag: (F.when(level.isin(0, -2), -2).when(tag.startswith("</"), level - 1)
+                               .when(tag.endswith("/>"), F.greatest(level, F.lit(0))).otherwise(F.greatest(level, F.lit(0)) + 1))
+    last = F.concat(F.lit("<"), F.substring_index(tags, "<", -1))
+    return (F.aggregate(same, F.lit(-1), step) == 0) & (F.rtrim(F.regexp_replace(last, r"\s+$", "")) == F.element_at(same, -1))
 
 
 def parse_payload(text: Column) -> Column:

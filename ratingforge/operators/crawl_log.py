@@ -46,7 +46,7 @@ def repeated_fetches(log: DataFrame) -> DataFrame:
     """
     ok = payloads.successful_payloads(log).select(
         "url", "raw_id", F.when(F.col("body").isNotNull(), F.xxhash64("body")).alias("_x"),
-        F.when(F.col("body").isNotNull(), F.xxhash64("body", F.lit(1))).alias("_y"))
+        F.when(F.col("body").isNotNull(), F.xxhash64(F.lit(1), "body")).alias("_y"))
     grouped = ok.groupBy("url").agg(
         F.count(F.lit(1)).alias("successes"),
         F.min("raw_id").alias("first_raw_id"),
@@ -94,6 +94,20 @@ def successful_outcome_payloads(outcomes: DataFrame, keep: tuple[str, ...] = ())
     return once.select("raw_id", *keep, text.repair_payload(F.col("body")).alias("body"))
 
 
+def fetched_pages(log: DataFrame) -> DataFrame:
+    """Which items and page each successful response was asked for, and whether the rating rules accept it.
+
+    Columns: raw_id, ids, page, accepted.
+    """
+    ok = payloads.spread(payloads.successful_payloads(log))
+    doc = xml.parse_payload(text.repair_payload(F.col("body")))
+    listed = F.split(F.regexp_extract("url", r"[?&]id=([0-9,]*)", 1), ",")
+    return ok.select(
+        "raw_id", F.transform(listed, lambda i: i.try_cast("bigint")).alias("ids"),
+        F.regexp_extract("url", r"[?&]page=([0-9]+)", 1).try_cast("int").alias("page"),
+        payloads.rating_problem(doc).isNull().alias("accepted"))
+
+
 def crawl_completeness(log: DataFrame) -> DataFrame:
     """Per boardgame: the largest comment total that any fetch claimed against the comments held on
     the latest fetch of each page."""

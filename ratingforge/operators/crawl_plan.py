@@ -85,9 +85,14 @@ def rating_page_requests(current: DataFrame, base: str) -> DataFrame:
 
 
 def request_base(log: DataFrame) -> str:
-    """The text before ``id=`` in the log's request URLs (the smallest if several)."""
-    row = log.agg(F.min(F.substring_index("url", "id=", 1))).first()
-    return row[0] or ""
+    """The text before ``id=`` in the log's request URLs (the smallest if several).
+
+    Without one, no request could be formed, which is an error.
+    """
+    base = log.where(F.contains("url", F.lit("id="))).agg(F.min(F.substring_index("url", "id=", 1))).first()[0]
+    if not base:
+        raise ValueError("the response log holds no request URL with an id list")
+    return base
 
 
 def remaining_requests(plan: DataFrame, log: DataFrame) -> DataFrame:

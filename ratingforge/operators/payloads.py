@@ -40,11 +40,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, "raw_id")
 
 
-def sanitize_payloads(df: DataFrame, column: str = "body") -> DataFrame:
-    """Repairs the text of ``column`` for parsing (leading dots, then category C)."""
-    return df.withColumn(column, text.repair_payload(F.col(column)))
-
-
 def clean_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Successful rows with a body, the body repaired for parsing."""
     return (spread(successful_payloads(log)).filter(F.col("body").isNotNull())

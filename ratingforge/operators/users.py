@@ -50,12 +50,6 @@ def attach_user_ids(rows: DataFrame, dictionary: DataFrame, total: int | None =
                           "username", "rows", total=total)
 
 
-def assign_user_ids(rows: DataFrame, start: int = 1) -> DataFrame:
-    """Adds ``user_id``: each distinct exact user name numbered from ``start`` by first
-    appearance in (raw_id, item_pos, comment_pos) order."""
-    return attach_user_ids(rows, user_dictionary(rows, start))
-
-
 def known_names(ratings: DataFrame, asked: DataFrame | None = None) -> DataFrame:
     """Distinct stored names with the smallest stored id of each (exact text).
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.errors import AnalysisException
 
-from ratingforge.operators import catalogue, crawl_log, payloads, users
-from ratingforge.operators.numbering import number_in_order_counted
+from ratingforge.operators import catalogue, crawl_log, crawl_plan, payloads, users
+from ratingforge.operators.numbering import number_in_groups
 from ratingforge.plans.parse import RATING_COLUMNS, write_table
 from ratingforge.session import work_folder
+from ratingforge.sources.rounds import ROUND, Rounds, round_key, round_keys
 from ratingforge.sources.tables import read_table
 
-BATCH = "load_batch"
-NAMES = f"username string, user_id long, {BATCH} string"
-ADDED = ("rating_id long, username string, user_id long, item_id long, rating double, comment string, "
-         f"source_raw_id long, {BATCH} string")
+NAMES = "username string, user_id long"
+ADDED = "rating_id long, username string, user_id long, item_id long, rating double, comment string, source_raw_id long"
+FETCHED = "raw_id long, ids array<long>, page int, accepted boolean"
+PLAN = "seq long, page int, batch long, ids array<long>, include_stats boolean, url string"
+ITEMS = ("fetched_at timestamp, raw_id long, item_pos int, item_id long, item_type string, name string, year_published string, "
+         "image string, thumbnail string, ratings_count int")
+LOG = "raw_id long, url string, status string, body string, fetched_at timestamp"
 
 
 def append_fetch_log(spark: SparkSession, outcomes: DataFrame, log_path: str) -> DataFrame:
@@ -37,22 +40,20 @@ def outcome_rating_rows(outcomes: DataFrame) -> DataFrame:
 
 
 def extend_user_dictionary_into(ratings: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    """Appends the names first seen in ``outcomes`` to the dictionary at ``target``/dictionary.
+    """Adds the names first seen in ``outcomes`` to the dictionary kept in ``target``.
 
     Ids continue after the largest stored id; known names (exact text) keep
     theirs and get no row.  Known are the names of ``ratings`` and of all
-    batches before.  The names land in the partition of this batch of
-    outcomes; a rerun finds them there and returns them as they are.
+    rounds before.  A rerun of a round returns its names as they are.
     """
-    spark = ratings.sparkSession
-    key, path = _batch_key(outcomes), f"{target}/dictionary"
-    stored = _read_or_empty(spark, path, NAMES)
-    mine = stored.filter(F.col(BATCH) == key).select("username", "user_id")
-    if mine.isEmpty():
-        known = ratings.select("username", "user_id").union(stored.select("username", "user_id"))
+    rounds, key = Rounds(ratings.sparkSession, target), round_key(outcomes)
+    if not rounds.holds(key):
+        known = ratings.select("username", "user_id").unionByName(rounds.read("dictionary", NAMES).select("username", "user_id"))
         added = users.extend_dictionary(outcome_rating_rows(outcomes), known)
-        _replace_batch(added.select("username", "user_id", F.lit(key).alias(BATCH)), path)
-    return _read_or_empty(spark, path, NAMES).filter(F.col(BATCH) == key).select("username", "user_id")
+        rounds.write("dictionary", key, added.select("username", "user_id"))
+        last = rounds.read("dictionary", NAMES, key).agg(F.max("user_id")).first()[0]
+        rounds.commit(key, 0, last or 0)
+    return rounds.read("dictionary", NAMES, key).select("username", "user_id")
 
 
 def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,71 +63,60 @@ def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
                                        work_folder(spark, "extend_user_dictionary", folder))
 
 
-def _batch_key(outcomes: DataFrame) -> str:
-    row = outcomes.agg(F.min("raw_id"), F.max("raw_id"), F.countDistinct("raw_id")).first()
-    return f"{row[0]}-{row[1]}-{row[2]}"
-
-
-def _replace_batch(df: DataFrame, path: str) -> None:
-    """Writes ``df`` into its load-batch partition of ``path``, replacing only that partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+def add_ratings(rounds: Rounds, key: str, ratings: DataFrame | None, log_rows: DataFrame) -> tuple[int, int]:
+    """Writes what round ``key`` adds to the rating table, the dictionary and the quarantine, and returns the
+    largest row key and user id after it.  The caller commits the round.
 
+    ``log_rows`` are its responses in log form; those that an earlier round loaded are skipped.  ``ratings``
+    are the ratings stored before the first round, if any.  rating_id continues after the largest id; known
+    names keep their smallest id, and new ones continue the numbering by first appearance.
+    """
+    earlier, stored = rounds.read("ratings", ADDED), rounds.read("dictionary", NAMES).select("username", "user_id")
+    last_rating, last_user = rounds.commits().agg(F.max("last_rating_id"), F.max("last_user_id")).first()
+    if ratings is not None:
+        stored = ratings.select("username", "user_id").unionByName(stored)
+        if last_rating is None:
+            last_rating, last_user = ratings.agg(F.max("rating_id"), F.max("user_id")).first()
+    last_rating, last_user = last_rating or 0, last_user or 0
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    # Spread over the cores by raw_id, which the steps up to the parse keep.
+    pending = payloads.spread(log_rows).join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(), "raw_id", "left_anti")
+    # One parse of the pending responses serves the rows and the quarantine.
+    checked = payloads.checked_items(pending, payloads.rating_problem, scanned=False)
+    rows = payloads.ratings_of(checked)
+    batch = users.first_appearances(rows)
+    known = users.known_names(stored, batch)
+    cached = [checked, batch, known]
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+        for part in cached:
+            part.persist()
+        numbered, total = number_in_groups(rows, users.ORDER[:2], users.ORDER[2], "rating_id", last_rating + 1)
+        # The round's names are looked up once among the stored ones; the rest are new.
+        fresh = users.number_first_appearances(batch.join(known, "username", "left_anti"), last_user + 1)
+        names = known.unionByName(fresh.select("username", "user_id")).join(batch.select("username", "rows"), "username")
+        joined = users.attach_user_ids(numbered, names, total)
+        rounds.write("dictionary", key, fresh.select("username", "user_id"))
+        rounds.write("rejected", key, payloads.quarantine(checked))
+        rounds.write("ratings", key, joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id")))
+        return last_rating + total, last_user + fresh.count()
+    finally:
+        # Also when the round is stopped: a later run must not meet what was cached from files it replaces.
+        for part in cached:
+            part.unpersist()
 
 
 def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target: str) -> DataFrame:
-    """Loads the ratings of a batch of fetch outcomes after the stored ones and returns
-    the new rows.
-
-    ``target`` holds the appended rows, the appended dictionary names and the
-    quarantine, each partitioned by load batch (named after the batch's
-    raw_id range and count).  A rerun of a loaded batch returns its rows as
-    they are; outcomes loaded by an earlier batch are skipped, so no
-    outcome is loaded twice.  rating_id continues after the
-    largest stored id; known names keep their smallest stored id and new
-    names continue the stored numbering.
+    """Loads the ratings of a round of fetch outcomes after the stored ones and returns the new rows.
+
+    ``target`` keeps the added rows, the added dictionary names and the
+    quarantine by round.  A round is known by its raw_ids: a rerun returns
+    its rows as they are, and outcomes that an earlier round loaded are
+    skipped, so that none is loaded twice.
     """
-    spark = ratings.sparkSession
-    key = _batch_key(outcomes)
-    added_path, names_path = f"{target}/ratings", f"{target}/dictionary"
-    loaded = _read_or_empty(spark, added_path, ADDED)
-    mine = loaded.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
-    if not mine.isEmpty():
-        return mine
-    earlier = loaded.filter(F.col(BATCH) != key)
-    stored = ratings.select(*RATING_COLUMNS).unionByName(earlier.select(*RATING_COLUMNS))
-    # Spread over the cores by raw_id, which the steps up to the parse keep.
-    pending = payloads.spread(outcomes).join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(),
-                                             "raw_id", "left_anti")
-    # One parse of the pending outcomes serves the rows and the quarantine.
-    checked = payloads.checked_items(crawl_log.outcomes_as_log_rows(pending),
-                                     payloads.rating_problem, scanned=False).persist()
-    rows = payloads.ratings_of(checked)
-    last_rating, last_user = (n or 0 for n in stored.agg(F.max("rating_id"), F.max("user_id")).first())
-    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", last_rating + 1)
-    # The batch's names are looked up once among the stored ones; the rest are new.
-    batch = users.first_appearances(numbered).persist()
-    known = users.known_names(stored, batch).persist()
-    fresh = users.number_first_appearances(batch.join(known, "username", "left_anti"), last_user + 1).persist()
-    names = known.unionByName(fresh.select("username", "user_id")).join(batch.select("username", "rows"), "username")
-    joined = users.attach_user_ids(numbered, names, total)
-    new_rows = joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"),
-                             F.lit(key).alias(BATCH))
-    _replace_batch(fresh.select("username", "user_id", F.lit(key).alias(BATCH)), names_path)
-    _replace_batch(payloads.quarantine(checked).withColumn(BATCH, F.lit(key)), f"{target}/rejected")
-    _replace_batch(new_rows, added_path)  # last, as it marks the batch as loaded
-    for cached in (checked, batch, known, fresh):
-        cached.unpersist()
-    back = _read_or_empty(spark, added_path, ADDED)
-    return back.filter(F.col(BATCH) == key).select(*RATING_COLUMNS)
+    rounds, key = Rounds(ratings.sparkSession, target), round_key(outcomes)
+    if not rounds.holds(key):
+        rounds.commit(key, *add_ratings(rounds, key, ratings, crawl_log.outcomes_as_log_rows(outcomes)))
+    return rounds.read("ratings", ADDED, key).select(*RATING_COLUMNS)
 
 
 def append_outcome_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,3 +133,62 @@ def upsert_catalogue(spark: SparkSession, folder: str) -> DataFrame:
                                                     keep=("fetched_at",))
     merged = catalogue.upsert(current, payloads.extract_items(cleaned, keep=("fetched_at",)))
     return write_table(merged, f"{work_folder(spark, 'upsert_catalogue', folder)}/catalogue")
+
+
+def load_ratings_by_day_into(log: DataFrame, target: str) -> DataFrame:
+    """Loads the log day by day (UTC) into the tables kept in ``target`` and returns the rating table.
+
+    Each day is a round with the dictionary that the days before it left.  A day that is loaded changes
+    nothing, whatever day comes next; responses that reach the log late are a new round of their day.
+    """
+    rounds = Rounds(log.sparkSession, target)
+    dated = log.withColumn("day", F.to_date("fetched_at"))
+    found = round_keys(dated, "day").select("day", F.concat_ws(".", "day", "key").alias(ROUND))
+    for day, key in found.join(rounds.commits(), ROUND, "left_anti").select("day", ROUND).orderBy("day").collect():  # one row for each new day
+        rounds.commit(key, *add_ratings(rounds, key, None, dated.where(F.col("day") == F.lit(day)).drop("day")))
+    return rounds.read("ratings", ADDED).withColumn("load_date", F.to_date(F.substring_index(ROUND, ".", 1))).select(
+        "rating_id", "load_date", *RATING_COLUMNS[1:])
+
+
+def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The crawl's ratings loaded day by day, as a nightly job does."""
+    return load_ratings_by_day_into(read_table(spark, folder, "response_log"), work_folder(spark, "load_ratings_by_day", folder))
+
+
+def ingest_fetch_round_into(current: DataFrame, log: DataFrame, outcomes: DataFrame, ratings: DataFrame, target: str) -> DataFrame:
+    """Takes in one round of fetch outcomes and returns the requests for what is still to be fetched.
+
+    Under one commit record, the round adds its rows to the log, the parsed items, the ratings, the
+    dictionary and the quarantine kept in ``target``, beside the tables given.  Which pages a response
+    holds is noted once, so later rounds parse their own outcomes only.  Returns the round's request plan;
+    a rerun changes nothing and returns the same.
+    """
+    rounds, key = Rounds(log.sparkSession, target), round_key(outcomes)
+    if rounds.holds(key):
+        return rounds.read("requests", PLAN, key).drop(ROUND)
+    earlier = rounds.read("log", LOG).drop(ROUND)
+    rounds.write("log", key, crawl_log.new_log_rows(log.select("raw_id").unionByName(earlier.select("raw_id")), outcomes))
+    added = rounds.read("log", LOG, key).drop(ROUND)
+
+    parsed = payloads.extract_items(payloads.clean_payloads(added, keep=("fetched_at",)), keep=("fetched_at",))
+    rounds.write("items", key, parsed)
+    items = rounds.read("items", ITEMS).unionByName(rounds.read("items", ITEMS, key)).drop(ROUND)
+    merged = catalogue.upsert(catalogue.current_catalogue(current), items)
+    last = add_ratings(rounds, key, ratings, added)
+
+    seen = rounds.read("fetched", FETCHED)
+    whole_log = log.unionByName(earlier).unionByName(added)
+    rounds.write("fetched", key, crawl_log.fetched_pages(whole_log.join(seen.select("raw_id"), "raw_id", "left_anti")))
+    fetched = seen.unionByName(rounds.read("fetched", FETCHED, key)).where("accepted")
+    held = fetched.select(F.explode("ids").alias("item_id"), "page").distinct()
+    needed = crawl_plan.expand_pages(crawl_plan.select_paged_items(merged)).join(held, ["item_id", "page"], "left_anti")
+    requests = crawl_plan.order_requests(crawl_plan.batch_by_page(needed))
+    rounds.write("requests", key, crawl_plan.build_request_urls(requests, crawl_plan.request_base(whole_log)))
+    rounds.commit(key, *last)
+    return rounds.read("requests", PLAN, key).drop(ROUND)
+
+
+def ingest_fetch_round(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole crawl round: outcomes stored, tables updated, and the pages still missing planned."""
+    return ingest_fetch_round_into(*[read_table(spark, folder, name) for name in ("catalogue", "response_log", "fetch_outcomes", "item_ratings")],
+                                   work_folder(spark, "ingest_fetch_round", folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingforge.operators import payloads, users
-from ratingforge.operators.numbering import number_in_order_counted
+from ratingforge.operators.numbering import number_in_groups
 from ratingforge.session import work_folder
 from ratingforge.sources.tables import read_table
 
@@ -24,11 +24,11 @@ def rating_table(rows: DataFrame, first_rating_id: int = 1, first_user_id: int =
 
     rating_id follows (raw_id, item_pos, comment_pos) without gaps; user_id
     numbers distinct names (exact text) by their first row.  Both are
-    rebuilt from scratch: one global sort of the rows, one aggregate per name.
+    rebuilt from scratch, from the number of comments of each item and one
+    aggregate per name.  ``rows`` is read several times, so the caller caches it.
     """
-    numbered, total = number_in_order_counted(rows, list(users.ORDER), "rating_id", first_rating_id)
-    # Built on the numbering checkpoint, so the hot-name split re-reads it cheaply.
-    dictionary = users.user_dictionary(numbered, first_user_id)
+    numbered, total = number_in_groups(rows, users.ORDER[:2], users.ORDER[2], "rating_id", first_rating_id)
+    dictionary = users.user_dictionary(rows, first_user_id)
     return users.attach_user_ids(numbered, dictionary, total).select(*RATING_COLUMNS)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ratingforge.operators import catalogue, evaluation, scoring, topk, users
+from ratingforge.operators import catalogue, evaluation, fold_in, scoring, similar, topk, users
 from ratingforge.plans.reports import CURRENT_CATALOGUE_SQL
 from ratingforge.session import work_folder
 from ratingforge.sources import factors
@@ -80,6 +80,22 @@ def top_k_stored_factors(spark: SparkSession, folder: str, k: int = TOP_K_REQUES
     return topk.recommend_top_k(requested_users_with_vectors(requests, ratings, uf), itf, k)
 
 
+def fold_in_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors for rated users without one, stored beside those of the model, which stay as they are.
+
+    A run replaces the folded-in vectors of the run before, as ratings may have come since.
+    """
+    ratings, known, items = (read_table(spark, folder, name) for name in ("item_ratings", "user_factors", "item_factors"))
+    path = f"{work_folder(spark, 'fold_in_users', folder)}/folded_users"
+    fold_in.fold_in_users(ratings, known, items).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def similar_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most similar games of every game in the stored model."""
+    return similar.similar_items(read_table(spark, folder, "item_factors"))
+
+
 def name_recommendations(recs: DataFrame, current: DataFrame,
                          min_ratings: int = NAMED_MIN_RATINGS) -> DataFrame:
     """Joins top-k rows to catalogue names, keeping items with more than ``min_ratings``.

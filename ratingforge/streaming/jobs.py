@@ -66,7 +66,9 @@ def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The micro-batch outputs under ``path``, or no rows before the first batch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], StructType(schema.fields + [StructField(_BATCH, LongType())]))
 
 

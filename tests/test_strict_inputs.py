@@ -15,6 +15,9 @@ GOOD = '<items><item type="boardgame" id="1"><comments page="1" totalitems="{}">
 @pytest.mark.parametrize("body, fine", [
     ("<items/>", True), ("<items></items>", True), ("<items></items>\n <!-- done --> <?end?>\n", True),
     ('<?xml version="1.0"?>\n<items a="b"/>\n', True), ("<items></items>tail", False), ("<items/>tail", False),
+    ("<items><!-- </items> --></items>", True), ("<!-- <a> --><items>\n</items >", True), ("<items><![CDATA[</items>]]></items>", True),
+    ("<items><items></items><items/></items>", True), ("<items a='/>' b=\"</\"/>", False), ("<items a='/>'></items>", True), ("<items/><items></items>", False),
+    ("<items></items><!-- x --><b/>", False), ("<items></items><![CDATA[x]]>", False), ("<items><itemsize/></items>", True),
     ("<items></items><items></items>", False), ("<items></items><open>", False), ("<items>", False)])
 def test_nothing_may_follow_the_root(spark, body, fine):
     df = spark.createDataFrame([(body,)], "t string")
