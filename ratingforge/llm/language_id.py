@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -10,12 +9,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ratingforge.llm.tables import documents, slices, text_bytes
+from ratingforge.llm.tables import documents, free_unused, keep_in_worker, slices, text_bytes
 
 GRAM = 4  # bytes
 BUCKETS = 1 << 15
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 # Lower case for A-Z, a space for all other ASCII characters; other bytes stay.
 _FOLD = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256)], np.uint32)
 
@@ -131,22 +129,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     Reads the whole text and nothing else.  The array is empty where the text is null or has no
     letter, or if the model knows no language.  A column of that name is replaced.
     """
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            grams, starts = gram_buckets(part.column(1))
-            texts = part.column(1).to_pylist()
-            found = [model.mixture(grams[a:b]) if model.languages and b > a and _LETTER.search(t) else []
-                     for t, a, b in zip(texts, starts[:-1], starts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([[{"lang": lang, "share": x} for lang, x in f] for f in found],
-                                          pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))],
-                ["row", "languages"])
-
-    rest = [c for c in docs.columns if c != into]
-    packed = docs.select(F.struct(*rest).alias("row"), _padded(text_column).alias("text"))
-    result = packed.mapInArrow(predict, f"row {packed.schema['row'].dataType.simpleString()}, "
-                                        "languages array<struct<lang: string, share: double>>")
-    return result.select(*[F.col("row")[c].alias(c) for c in rest], F.col("languages").alias(into))
+    def predict(texts: pa.Array) -> pa.Array:
+        keep_in_worker("languages", lambda: None)  # drops what tokenizers left behind
+        found = []
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], column=0, most_bytes=1 << 20):
+            grams, starts = gram_buckets(part.column(0))
+            for text, a, b in zip(part.column(0), starts[:-1], starts[1:]):
+                known = model.languages and b > a and any(map(str.isalpha, text.as_py()))
+                found.append([{"lang": lang, "share": x} for lang, x in model.mixture(grams[a:b])] if known else [])
+        free_unused()
+        return pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())])))
+
+    # Only the texts go to Python and only the languages come back.  A filter on them isn't to run it again.
+    mixture = F.arrow_udf(predict, "array<struct<lang: string, share: double>>").asNondeterministic()
+    return docs.select(*[c for c in docs.columns if c != into], mixture(_padded(text_column)).alias(into))
 
 
 def held_out(id_column: str = "doc_id") -> Column:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from ratingforge.llm.tables import documents, settle, slices, tokenizer_file
+from ratingforge.llm.tables import documents, free_unused, keep_in_worker, settle, slices, tokenizer_file
 from ratingforge.llm.words import WordTokenizer
 
 PLAN = "length int, first_rank long, last_rank long, first_bin long, per_bin long, place long"
@@ -19,6 +21,9 @@ PLAN = "length int, first_rank long, last_rank long, first_bin long, per_bin lon
 # How byte-level BPE cuts a text before it merges bytes.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Texts with such a run of white space or of other characters are beyond tiktoken's pattern matching or slow.
+LONG_RUN = re.compile(r"\s{1000}|\S{1000}")
+
 
 def byte_alphabet() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
@@ -27,12 +32,12 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
 def byte_tokenizer(path: str) -> WordTokenizer:
-    """The byte-level BPE of a tokenizers file, one per worker.
+    """The byte-level BPE of a tokenizers file.
 
     The vocabulary is read by the tokenizers library and run by tiktoken, which gives the same ids
-    (tokens are numbered in the order of their merges) in a quarter of the time and memory.
+    (tokens are numbered in the order of their merges) in a quarter of the time and memory.  The library
+    itself is loaded again for the few texts with a long run.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -42,9 +47,16 @@ def byte_tokenizer(path: str) -> WordTokenizer:
     ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in library.get_vocab(with_added_tokens=False).items()
              if token not in special}
     core = tiktoken.Encoding("byte-level", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
+    again = cache(lambda: Tokenizer.from_file(path))
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= 1000 and LONG_RUN.search(text):
+            return again().encode(text, add_special_tokens=False).ids
+        # Few texts hold a special token, and looking for them with each word takes tiktoken long.
+        return core.encode(text, allowed_special="all") if any(map(text.__contains__, special)) else core.encode_ordinary(text)
+
     # A space belongs to the word after it, unless white space follows.
-    return WordTokenizer(lambda texts: [core.encode(t, allowed_special="all") for t in texts], " ",
-                         lambda w: not w or w[0].isspace())
+    return WordTokenizer(lambda texts: [encode(t) for t in texts], " ", lambda w: not w or w[0].isspace())
 
 
 class OpenBins:
@@ -116,7 +128,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
-                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                   id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Packs all texts into as few sequences of at most ``capacity`` tokens as best fit finds.
 
     A text becomes its token ids by the byte-level BPE file ``tokenizer``, then ``end_id``.  Only
@@ -127,15 +139,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     back a plan of bounded size; a piece finds its bin by length and global rank.
 
     Returns the id column and, per piece, ``piece``, ``start``, ``length``, ``ids_crc32``,
-    ``sequence_id`` and ``offset``.  A null or empty text is a piece with ``end_id`` alone,
-    repeated rows are packed each, other columns are dropped, no rows give no sequences.
+    ``sequence_id`` and ``offset``, and with ``with_ids`` the token ``ids`` themselves.  A null or empty text is a
+    piece with ``end_id`` alone, repeated rows are packed each, other columns are dropped, no rows give no sequences.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = byte_tokenizer(tokenizer)
+        words = keep_in_worker(("bytes", tokenizer), lambda: byte_tokenizer(tokenizer))
         task, ranks, end = TaskContext.get().partitionId(), [0] * (capacity + 1), end_id.to_bytes(4, "little")
         for part in slices(batches):
             ids, offsets = words.ids(part.column(1))
             rows: list[tuple[int, ...]] = []
+            tokens = np.insert(ids, offsets[1:], end_id).astype(np.int32) if with_ids else np.zeros(0, np.int32)
             raw = memoryview(ids.astype("<u4", copy=False)).cast("B")
             for row, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
                 total, start, piece = b - a + 1, 0, 0
@@ -149,25 +162,30 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                     ranks[length] += 1
                     start, piece = stop, piece + 1
             row, *columns = zip(*rows)
+            # Pieces follow each other as their tokens do.
+            ends = np.concatenate([[0], np.cumsum(columns[2])]) if with_ids else np.zeros(len(rows) + 1)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(row)), *[pa.array(c, pa.int64()) for c in columns],
-                 pa.array([task] * len(rows), pa.int64())], ["id", "piece", "start", "length", "crc", "rank", "task"])
+                [part.column(0).take(pa.array(row)), *[pa.array(c, pa.int64()) for c in columns], pa.array([task] * len(rows), pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))],
+                ["id", "piece", "start", "length", "crc", "rank", "task", "ids"])
+        free_unused()
 
     kind = docs.schema[id_column].dataType.simpleString()
     pieces = settle(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        tokenize, f"id {kind}, piece long, start long, length long, crc long, rank long, task long"))
+        tokenize, f"id {kind}, piece long, start long, length long, crc long, rank long, task long, ids array<int>"))
     runs = pieces.groupBy("length", "task").count()
     counts = {r["length"]: r["n"] for r in runs.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     plan = docs.sparkSession.createDataFrame(plan_bins(counts, capacity), PLAN)
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    before = runs.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    # Settled, so that the planner sends it to the pieces while it is small and moves none of them.
+    before = settle(runs.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")))
     ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.expr("before + rank")).drop("before")
     placed = ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"])
                          & F.col("rank").between(F.col("first_rank"), F.col("last_rank")))
     return placed.select(
         F.col("id").alias(id_column), F.col("piece").cast("int"), "start", ranked["length"], F.col("crc").alias("ids_crc32"),
         F.expr("first_bin + (rank - first_rank) div per_bin").alias("sequence_id"),
-        (F.col("place") + F.expr("(rank - first_rank) % per_bin") * ranked["length"]).alias("offset"))
+        (F.col("place") + F.expr("(rank - first_rank) % per_bin") * ranked["length"]).alias("offset"), *["ids"] * with_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,26 @@ def keep_matching(df: DataFrame, keys: DataFrame, column: str, others: bool = Fa
     return df.join(side, column, "left_anti" if others else "left_semi")
 
 
+_kept: tuple[object, object] = (None, None)
+
+
+def keep_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` builds, kept for the next tasks of this Python worker.
+
+    A worker keeps one such thing: whoever asks for another first frees the memory of the last.
+    """
+    global _kept
+    if _kept[0] != key:
+        _kept = (None, None)
+        _kept = (key, make())
+    return _kept[1]
+
+
+def free_unused() -> None:
+    """Gives back the memory that Arrow holds in reserve, as idle workers live on beside later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: int = 1,
            most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that the texts of a slice hold at most ``most_bytes``.
