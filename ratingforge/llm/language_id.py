@@ -99,8 +99,9 @@ def fit_languages(docs: DataFrame, per_language: int = 5000, smoothing: float =
     sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_in_worker("languages", lambda: None)  # drops what tokenizers left behind
         sums: dict[str, np.ndarray] = {}
-        for part in slices(batches):
+        for part in slices(batches, most_bytes=1 << 20):
             grams, starts = gram_buckets(part.column(1))
             for lang, a, b in zip(part.column(0).to_pylist(), starts[:-1], starts[1:]):
                 if lang not in sums:
@@ -130,7 +131,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str =
     letter, or if the model knows no language.  A column of that name is replaced.
     """
     def predict(texts: pa.Array) -> pa.Array:
-        keep_in_worker("languages", lambda: None)  # drops what tokenizers left behind
+        keep_in_worker("languages", lambda: None)
         found = []
         for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])], column=0, most_bytes=1 << 20):
             grams, starts = gram_buckets(part.column(0))

@@ -61,6 +61,7 @@ def keep_in_worker(key: object, make: Callable[[], object]) -> object:
     global _kept
     if _kept[0] != key:
         _kept = (None, None)
+        free_unused()
         _kept = (key, make())
     return _kept[1]
 
