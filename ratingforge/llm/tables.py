@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -67,8 +68,11 @@ def keep_in_worker(key: object, make: Callable[[], object]) -> object:
 
 
 def free_unused() -> None:
-    """Gives back the memory that Arrow holds in reserve, as idle workers live on beside later stages."""
+    """Gives back the memory that Arrow and the C library hold in reserve, as idle workers live on beside later stages."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: int = 1,
