@@ -108,9 +108,9 @@ def fetched_pages(log: DataFrame) -> DataFrame:
         payloads.rating_problem(doc).isNull().alias("accepted"))
 
 
-def crawl_completeness(log: DataFrame) -> DataFrame:
-    """Per boardgame: the largest comment total that any fetch claimed against the comments held on
-    the latest fetch of each page."""
+def page_elements(log: DataFrame) -> DataFrame:
+    """One row for each boardgame element of the accepted payloads: raw_id, item_id, page, the total of
+    comments that it claims, and the number of comments that it holds."""
     cleaned = payloads.clean_payloads(log)
     parsed = cleaned.select("raw_id", xml.parse_payload(F.col("body")).alias("_doc"))
     doc = F.col("_doc")
@@ -119,14 +119,19 @@ def crawl_completeness(log: DataFrame) -> DataFrame:
     items = (accepted.select("raw_id", F.explode_outer("_items").alias("item"))
              .filter(F.col("item._type") == F.lit(payloads.RATED_TYPE)))
     total = F.col("item.comments._totalitems")
-    elements = items.select(
+    return items.select(
         "raw_id",
         xml.integer_or_null(F.col("item._id")).alias("item_id"),
         F.col("item.comments._page").alias("page"),
         F.when(total.isNull() | (total == ""), F.lit(0))
         .otherwise(xml.integer_or_null(total)).cast("int").alias("total"),
         F.size(xml.comments_of(F.col("item"))).cast("long").alias("comments"))
-    per_payload = elements.groupBy("item_id", "page", "raw_id").agg(
+
+
+def crawl_completeness(log: DataFrame) -> DataFrame:
+    """Per boardgame: the largest comment total that any fetch claimed against the comments held on
+    the latest fetch of each page."""
+    per_payload = page_elements(log).groupBy("item_id", "page", "raw_id").agg(
         F.sum("comments").alias("comments"), F.max("total").alias("total"))
     kept = per_payload.groupBy("item_id", "page").agg(
         F.max(F.struct("raw_id", "comments")).alias("_k"), F.max("total").alias("total"))

@@ -32,10 +32,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
     A payload row holds up to 100 items with 100 comments each, so a small
     log of few, large rows would otherwise be parsed by a handful of tasks.
-    A large log already arrives in many splits and is left where it lies.
+    A large log already arrives in many splits and is left where it lies.  What a stream brings at a time is small.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    if not rows.isStreaming and rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, "raw_id")
 
@@ -143,15 +143,15 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("_ip").isNull()).select("raw_id", "reason")
 
 
-def ratings_of(items: DataFrame) -> DataFrame:
+def ratings_of(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rating rows from accepted item rows (raw_id, _ip, item)."""
     rated = items.filter(F.col("_ip").isNotNull()).filter(_is_rated(F.col("item")))
     comments = rated.select(
-        "raw_id", (F.col("_ip") + 1).alias("item_pos"),
+        "raw_id", *keep, (F.col("_ip") + 1).alias("item_pos"),
         xml.integer_or_null(F.col("item._id")).alias("item_id"),
         F.posexplode(xml.comments_of(F.col("item"))).alias("_cp", "c"))
     return comments.select(
-        "raw_id", F.col("item_pos").cast("int").alias("item_pos"),
+        "raw_id", *keep, F.col("item_pos").cast("int").alias("item_pos"),
         (F.col("_cp") + 1).cast("int").alias("comment_pos"),
         xml.or_empty(F.col("c._username")).alias("username"),
         "item_id",
@@ -177,12 +177,12 @@ def items_of(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         count.alias("ratings_count"))
 
 
-def extract_ratings(cleaned: DataFrame) -> DataFrame:
+def extract_ratings(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per comment of each boardgame item in the accepted payloads.
 
     Columns: raw_id, item_pos, comment_pos, username, item_id, rating, comment.
     """
-    return ratings_of(_explode_items(_parsed(cleaned), rating_problem, ()))
+    return ratings_of(_explode_items(_parsed(cleaned), rating_problem, keep), keep)
 
 
 def extract_items(cleaned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ratingforge.sources.tables import read_or_empty
+
 ROUND = "load_batch"
 _COMMITS = f"{ROUND} string, last_rating_id long, last_user_id long"
 
@@ -34,12 +35,7 @@ class Rounds:
         self.spark, self.path = spark, path
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
+        return read_or_empty(self.spark, f"{self.path}/{table}", schema)
 
     def commits(self) -> DataFrame:
         """One row for each committed round, with the largest row key and user id given so far."""

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ratingforge import schemas
+from ratingforge.functions.time import utc_hour
 from ratingforge.operators import payloads
 from ratingforge.operators.events import to_rate_events
 from ratingforge.session import work_folder
 from ratingforge.sources import events
+from ratingforge.streaming.completeness import RESULT as COMPLETENESS, live_completeness
+from ratingforge.streaming.hourly_report import hourly_report, publish_hours
 
 _BATCH = "batch_id"
-_HOUR_MICROS = 3_600_000_000
 # Part of every stream's work-folder key: raise it when a job's state or
 # output layout changes, so a new version never restarts from an old checkpoint.
 STATE_VERSION = "2"
@@ -49,12 +51,6 @@ def stream_table(spark: SparkSession, folder: str, name: str,
             .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
-def utc_hour(ts) -> F.Column:
-    """A timestamp truncated to the hour in UTC, whatever the session time zone."""
-    micros = F.unix_micros(ts)
-    return F.timestamp_micros((F.floor(micros / _HOUR_MICROS) * _HOUR_MICROS).cast("long"))
-
-
 def _batch_writer(path: str):
     """Writes each micro-batch to its own folder; a replayed batch overwrites its folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -95,6 +91,12 @@ def _writer_for(job: str, spark: SparkSession, folder: str, files_per_batch: int
     elif job == "stream_load_item_ratings":
         log = stream_table(spark, folder, "response_log", files_per_batch)
         writer = log.writeStream.foreachBatch(_parse_batches(out))
+    elif job == "stream_crawl_completeness":
+        games = live_completeness(stream_table(spark, folder, "response_log", files_per_batch))
+        writer = games.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/updates"))
+    elif job == "stream_hourly_report":
+        log = stream_table(spark, folder, "response_log", files_per_batch).select("fetched_at", "status")
+        writer = log.writeStream.foreachBatch(publish_hours(out))
     elif job == "stream_rate_events":
         ratings = stream_table(spark, folder, "item_ratings", files_per_batch)
         writer = to_rate_events(ratings).writeStream.format("json").option("path", f"{out}/events")
@@ -163,6 +165,19 @@ def run_load_item_ratings(spark: SparkSession, folder: str, files_per_batch: int
     return _read_batches(spark, f"{out}/ratings", rows_schema).drop(_BATCH)
 
 
+def run_crawl_completeness(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
+    """Comments claimed and collected per boardgame while the response log streams in."""
+    out = _drain("stream_crawl_completeness", spark, folder, files_per_batch, version)
+    return latest_values(_read_batches(spark, f"{out}/updates", StructType.fromDDL(COMPLETENESS)), ["item_id"])
+
+
+def run_hourly_report(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
+        version: str = "") -> DataFrame:
+    """Status counts of each hour, published once it is settled, with later arrivals apart."""
+    return hourly_report(spark, _drain("stream_hourly_report", spark, folder, files_per_batch, version))
+
+
 def run_rate_events(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH,
         version: str = "") -> DataFrame:
     """Writes a rate event line per streamed rating; the file sink commits each batch once."""
