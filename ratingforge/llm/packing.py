@@ -145,7 +145,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = keep_in_worker(("bytes", tokenizer), lambda: byte_tokenizer(tokenizer))
         task, ranks, end = TaskContext.get().partitionId(), [0] * (capacity + 1), end_id.to_bytes(4, "little")
-        for part in slices(batches):
+        # Ids that go on to the output take memory of their own beside those of the slice.
+        for part in slices(batches, most_bytes=(2 if with_ids else 8) << 20):
             ids, offsets = words.ids(part.column(1))
             rows: list[tuple[int, ...]] = []
             tokens = np.insert(ids, offsets[1:], end_id).astype(np.int32) if with_ids else np.zeros(0, np.int32)
