@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ratingforge.llm.tables import documents, free_unused, keep_in_worker, settle, slices, tokenizer_file
-from ratingforge.llm.words import WordTokenizer
+from ratingforge.llm.words import FEW_REMEMBERED, REMEMBERED, WordTokenizer
 
 PLAN = "length int, first_rank long, last_rank long, first_bin long, per_bin long, place long"
 
@@ -32,7 +32,7 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def byte_tokenizer(path: str) -> WordTokenizer:
+def byte_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
     """The byte-level BPE of a tokenizers file.
 
     The vocabulary is read by the tokenizers library and run by tiktoken, which gives the same ids
@@ -56,7 +56,7 @@ def byte_tokenizer(path: str) -> WordTokenizer:
         return core.encode(text, allowed_special="all") if any(map(text.__contains__, special)) else core.encode_ordinary(text)
 
     # A space belongs to the word after it, unless white space follows.
-    return WordTokenizer(lambda texts: [encode(t) for t in texts], " ", lambda w: not w or w[0].isspace())
+    return WordTokenizer(lambda texts: [encode(t) for t in texts], " ", lambda w: not w or w[0].isspace(), remembered)
 
 
 class OpenBins:
@@ -143,9 +143,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     piece with ``end_id`` alone, repeated rows are packed each, other columns are dropped, no rows give no sequences.
     """
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = keep_in_worker(("bytes", tokenizer), lambda: byte_tokenizer(tokenizer))
+        remembered = FEW_REMEMBERED if with_ids else REMEMBERED
+        words = keep_in_worker(("bytes", tokenizer, remembered), lambda: byte_tokenizer(tokenizer, remembered))
         task, ranks, end = TaskContext.get().partitionId(), [0] * (capacity + 1), end_id.to_bytes(4, "little")
-        # Ids that go on to the output take memory of their own beside those of the slice.
+        # Ids that go on to the output take memory of their own beside those of the slice, so slices are
+        # smaller then and each one's memory is given back before the next.
         for part in slices(batches, most_bytes=(2 if with_ids else 8) << 20):
             ids, offsets = words.ids(part.column(1))
             rows: list[tuple[int, ...]] = []
@@ -169,6 +171,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                 [part.column(0).take(pa.array(row)), *[pa.array(c, pa.int64()) for c in columns], pa.array([task] * len(rows), pa.int64()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens))],
                 ["id", "piece", "start", "length", "crc", "rank", "task", "ids"])
+            if with_ids:
+                del ids, tokens, raw, row, columns, rows, ends
+                free_unused()
         free_unused()
 
     kind = docs.schema[id_column].dataType.simpleString()

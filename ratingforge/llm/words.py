@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 # Words that a worker remembers from one slice to the next, about 100 MB.
 REMEMBERED = 500_000
+# The same where memory is short: enough for the frequent words, about 20 MB.
+FEW_REMEMBERED = 100_000
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -48,18 +50,19 @@ class WordTokenizer:
 
     ``encode`` gives the ids of each of a list of texts, exactly as the library would.  ``lead``
     is what stands before a word that isn't a text's first.  ``inseparable`` tells whether a text
-    must not be cut before a word; such texts go to ``encode`` whole.
+    must not be cut before a word; such texts go to ``encode`` whole.  Up to ``remembered`` words are
+    kept with their ids.
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]], lead: str,
-                 inseparable: Callable[[str], bool]):
-        self.encode, self.lead, self.inseparable = encode, lead, inseparable
+                 inseparable: Callable[[str], bool], remembered: int = REMEMBERED):
+        self.encode, self.lead, self.inseparable, self.remembered = encode, lead, inseparable, remembered
         self.known: dict[str, bytes] = {}
 
     def _bytes(self, words: list[str]) -> list[bytes]:
         known = self.known
         new = [w for w in words if w not in known]
-        if len(known) + len(new) > REMEMBERED:
+        if len(known) + len(new) > self.remembered:
             forget_others(known, words)
         for i in range(0, len(new), 50_000):
             part = new[i:i + 50_000]
