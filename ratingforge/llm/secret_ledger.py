@@ -10,9 +10,12 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ratingforge.llm.tables import documents
+from ratingforge.llm.tables import documents, keep_matching, settle
 from ratingforge.session import work_folder
 
+# Up to so many hashes of new texts are sent to all texts, about 50 MB in a task.
+FEW_NEW = 500_000
+
 LEDGER = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 
 
@@ -71,13 +74,28 @@ def scan_blobs(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return spans.groupBy("blob").agg(F.first("rules").alias("rules"), F.collect_list(kept).alias("findings"))
 
 
+def due_texts(texts: DataFrame, known: DataFrame | None, versions: Sequence[str]) -> DataFrame:
+    """The distinct ``texts`` (blob, text) that the ledger ``known`` lacks for one of the rule ``versions`` at least.
+
+    Hashes alone are compared with the ledger.  While few are new, they are sent to the texts, so that only new
+    texts are shuffled.  ``seen`` holds the versions already run; it is null for a new text.
+    """
+    if known is None:
+        return texts.dropDuplicates(["blob"]).withColumn("seen", F.lit(None).cast("array<string>"))
+    seen = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
+    missing = F.size(F.array_except(F.array(*map(F.lit, versions)), F.coalesce("seen", F.array().cast("array<string>"))))
+    due = settle(texts.select("blob").distinct().join(seen, "blob", "left").where(missing > 0))
+    return keep_matching(texts, due.select("blob"), "blob", few=FEW_NEW).dropDuplicates(["blob"]).join(due, "blob")
+
+
 def find_secrets(docs: DataFrame, ledger_path: str, rules: Sequence[Rule] = RULES,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Secrets in every text, by way of the ledger stored at ``ledger_path``.
 
     A text is addressed by its SHA-256.  Texts and rule versions that the ledger does not know as
     a pair are scanned, each distinct text once, and added to it; then all rows get the findings
-    of their text.  The ledger only grows, so a later run over more versions scans the new ones.
+    of their text.  The ledger only grows, so a later run over more versions scans the new ones,
+    and only they are shuffled.
 
     Returns the id column and ``findings``, an array of (rule, start, end) by start, then by the
     order of ``rules``.  A null text counts as empty and has none; repeated rows each get their
@@ -86,16 +104,8 @@ def find_secrets(docs: DataFrame, ledger_path: str, rules: Sequence[Rule] = RULE
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit(""))
     paths = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))
-    blobs = paths.select("blob", "text").dropDuplicates(["blob"])
     versions = [r.version for r in rules]
-
-    known = _read_ledger(spark, ledger_path)
-    if known is None:
-        blobs = blobs.withColumn("seen", F.lit(None).cast("array<string>"))
-    else:
-        seen = known.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("seen"))
-        missing = F.size(F.array_except(F.array(*map(F.lit, versions)), F.coalesce("seen", F.array().cast("array<string>"))))
-        blobs = blobs.join(seen, "blob", "left").where(missing > 0)
+    blobs = due_texts(paths.select("blob", "text"), _read_ledger(spark, ledger_path), versions)
     scan_blobs(blobs, rules).write.parquet(f"{ledger_path}/scan={uuid.uuid4().hex}")
 
     current = F.filter("findings", lambda x: x["rule"].isin(versions))

@@ -42,12 +42,12 @@ def settle(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, column: str, others: bool = False) -> DataFrame:
+def keep_matching(df: DataFrame, keys: DataFrame, column: str, others: bool = False, few: int = BROADCAST_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``column`` is among ``keys`` (unique and settled), or all ``others``.
 
-    Few keys are sent to the rows; beyond ``BROADCAST_KEYS`` both sides are shuffled.
+    Up to ``few`` keys are sent to the rows; beyond that both sides are shuffled.
     """
-    side = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    side = F.broadcast(keys) if keys.count() <= few else keys
     return df.join(side, column, "left_anti" if others else "left_semi")
 
 

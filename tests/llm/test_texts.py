@@ -73,6 +73,16 @@ def test_secret_ledger_scans_each_text_once(spark, scratch_dir):
     assert found[1] == 1 and found[4] == 2
 
 
+def test_only_new_texts_are_moved_to_the_ledger(spark):
+    texts = spark.createDataFrame([(b"a", "old"), (b"b", "new"), (b"b", "new"), (b"c", "half")], "blob binary, text string")
+    known = spark.createDataFrame([(b"a", ["x"], []), (b"a", ["y"], []), (b"c", ["x"], [])], secret_ledger.LEDGER)
+    due = secret_ledger.due_texts(texts, known, ["x", "y"])
+    assert sorted((bytes(r.blob), r.text, r.seen) for r in due.collect()) == [(b"b", "new", None), (b"c", "half", ["x"])]
+    plan = due._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
+    assert secret_ledger.due_texts(texts, None, ["x"]).count() == 3
+
+
 def test_token_counts_and_codec_equal_the_library(spark, corpus):
     from sentencepiece import SentencePieceProcessor
 
