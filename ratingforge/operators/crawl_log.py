@@ -61,14 +61,15 @@ def repeated_fetches(log: DataFrame) -> DataFrame:
 
 
 def latest_successful_payloads(log: DataFrame) -> DataFrame:
-    """Per url the successful row with the largest raw_id, and the number of successes."""
+    """Per url the successful row with the largest raw_id, and the number of successes.
+
+    The rows to keep are found without their bodies, which then pass one hash join and are never
+    sorted.  A raw_id stands for one row of the log.
+    """
     ok = payloads.successful_payloads(log)
-    grouped = ok.groupBy("url").agg(
-        F.max(F.struct("raw_id", "body", "fetched_at")).alias("_latest"),
-        F.count(F.lit(1)).alias("successes"))
-    return grouped.select(F.col("_latest.raw_id").alias("raw_id"), "url",
-                          F.col("_latest.body").alias("body"),
-                          F.col("_latest.fetched_at").alias("fetched_at"), "successes")
+    newest = ok.groupBy("url").agg(F.max("raw_id").alias("raw_id"), F.count(F.lit(1)).alias("successes"))
+    return (ok.join(newest.hint("shuffle_hash"), ["url", "raw_id"])
+            .select("raw_id", "url", "body", "fetched_at", "successes"))
 
 
 def outcomes_as_log_rows(outcomes: DataFrame) -> DataFrame:

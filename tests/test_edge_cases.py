@@ -288,3 +288,9 @@ def test_sequence_file_with_text_values(spark, scratch_dir):
     write_sequence_file(pairs, "key", "value", path)
     back = read_sequence_file(spark, path, value_type="string")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "Mira"), (2, " spaced "), (3, "宮本")]
+
+
+def test_latest_payloads_are_found_without_sorting_bodies(spark):
+    log = spark.createDataFrame([(1, "u", "200", "b", TS)], schemas.RESPONSE_LOG)
+    plan = crawl_log.latest_successful_payloads(log)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
