@@ -2,63 +2,26 @@
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ratingforge.session import checkpoint_root
-
-BLOCK = 4096  # items compared at a time
-
-_CANDIDATES = "item_id long, similar_item_id long, similarity float"
-
-
-def _best_of_pair(k: int):
-    """The k best partners of every item within a pair of blocks, for both sides from one matrix product."""
-    def side(members):
-        ids = members.values.field("item_id").to_numpy()
-        data = members.values.field("features").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(ids), -1)
-        order = np.argsort(ids, kind="stable")
-        return ids[order], data[order]
-
-    def best(ids, others, cosine):
-        # A stable sort keeps equal similarities in the order of the ids.
-        place = np.argsort(-cosine, axis=1, kind="stable")[:, :k]
-        found = np.take_along_axis(cosine, place, axis=1)
-        real = found > -np.inf
-        return np.repeat(ids, real.sum(1)), others[place][real], found[real]
-
-    def run(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                same = batch.column("same")[row].as_py()
-                (a, x), (b, y) = side(batch.column("x")[row]), side(batch.column("y")[row])
-                lengths = np.outer(np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1))
-                cosine = (x @ y.T / lengths).astype(np.float32)
-                if same:
-                    np.fill_diagonal(cosine, -np.inf)
-                for found in [best(a, b, cosine)] if same else [best(a, b, cosine), best(b, a, cosine.T)]:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["item_id", "similar_item_id", "similarity"])
-    return run
+from ratingforge.operators.topk import ITEM_BLOCK, USER_BLOCK, recommend_top_k
 
 
-def similar_items(item_factors: DataFrame, k: int = 10, block: int = BLOCK) -> DataFrame:
+def similar_items(item_factors: DataFrame, k: int = 10, block: int = ITEM_BLOCK) -> DataFrame:
     """For every (item_id, features) row, the ``k`` others whose vectors have the highest cosine with it.
 
-    Ties go to the smaller id.  Items without a direction (all zeros) take no part.  Items are cut into
-    blocks, each pair of blocks is compared once, and only an item's ``k`` best of a block leave a task.
+    Ties go to the smaller id.  Items without a direction (all zeros) take no part.  The cosine is the dot
+    product of vectors of length 1, so these are searched as in ``recommend_top_k``, in blocks of at most ``block``
+    items.  Each item finds itself, too, hence one more than ``k``.
 
     Columns: item_id, rank (1..k), similar_item_id, similarity (a 32-bit float).
     """
-    checkpoint_root(item_factors.sparkSession)
-    usable = item_factors.where(F.exists("features", lambda x: x != 0)).select("item_id", "features").checkpoint()
-    blocks = max(1, math.ceil(usable.count() / block))
-    members = usable.groupBy(F.pmod(F.xxhash64("item_id"), F.lit(blocks)).cast("int").alias("i")).agg(
-        F.collect_list(F.struct("item_id", "features")).alias("x"))
-    visits = members.withColumn("j", F.explode(F.sequence("i", F.lit(blocks - 1))))
-    pairs = visits.join(members.toDF("j", "y"), "j").select((F.col("i") == F.col("j")).alias("same"), "x", "y")
-    order = Window.partitionBy("item_id").orderBy(F.desc("similarity"), "similar_item_id")
-    ranked = pairs.mapInArrow(_best_of_pair(k), _CANDIDATES).withColumn("rank", F.row_number().over(order))
+    usable = item_factors.where(F.exists("features", lambda x: x != 0)).withColumn(
+        "length", F.sqrt(F.aggregate("features", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))))
+    vectors = usable.select("item_id", F.transform("features", lambda x: x.cast("double") / F.col("length")).alias("features"))
+    found = recommend_top_k(vectors.withColumnRenamed("item_id", "user_id"), vectors, k + 1, min(block, USER_BLOCK), block)
+    others = found.where("item_id != user_id").select(F.col("user_id").alias("item_id"), F.col("item_id").alias("similar_item_id"),
+                                                      F.col("score").alias("similarity"), "rank")
+    order = Window.partitionBy("item_id").orderBy("rank")
+    ranked = others.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("item_id", "rank", "similar_item_id", "similarity")
