@@ -48,9 +48,12 @@ class Rounds:
         """The rows of all committed rounds, or of round ``key`` alone whether committed or not.
 
         Files of other rounds are left out while planning, as a rerun may replace them before they are read.
+        A table without files gives no rows for good: Spark would take up files that are added later, but not
+        the column that names their round.
         """
         keys = [key] if key else [r[ROUND] for r in self.commits().select(ROUND).collect()]  # one for each round
-        return self._read(table, f"{schema}, {ROUND} string").filter(F.col(ROUND).isin(keys))
+        found = self._read(table, f"{schema}, {ROUND} string").filter(F.col(ROUND).isin(keys))
+        return found if found.inputFiles() else self.spark.createDataFrame([], found.schema)
 
     def write(self, table: str, key: str, rows: DataFrame) -> None:
         """Replaces what round ``key`` wrote to ``table`` and nothing else."""
