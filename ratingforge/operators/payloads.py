@@ -134,13 +134,13 @@ def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = (), scanned:
     return rows.filter(F.col("reason").isNotNull() | F.col("_ip").isNotNull())
 
 
-def quarantine(checked: DataFrame) -> DataFrame:
+def quarantine(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """raw_id and reason of the payloads rejected in ``checked_items``.
 
     Only rejected payloads lack an item position there; filtering on that
     generated column (not on ``reason``) keeps the filter above the parse.
     """
-    return checked.filter(F.col("_ip").isNull()).select("raw_id", "reason")
+    return checked.filter(F.col("_ip").isNull()).select("raw_id", *keep, "reason")
 
 
 def ratings_of(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -29,15 +29,15 @@ def user_dictionary(rows: DataFrame, start: int = 1) -> DataFrame:
     return number_first_appearances(first_appearances(rows), start)
 
 
-def number_first_appearances(firsts: DataFrame, start: int = 1) -> DataFrame:
-    """Numbers the rows of ``first_appearances`` by their first position."""
+def number_first_appearances(firsts: DataFrame, start: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numbers the rows of ``first_appearances`` by their first position, of which the parts in ``keep`` stay, too."""
     numbered = number_in_order(firsts, [F.col("first")], "user_id", start)
     return numbered.select(
         "username", "user_id",
         F.col("first.raw_id").alias("first_raw_id"),
         F.col("first.item_pos").alias("first_item_pos"),
         F.col("first.comment_pos").alias("first_comment_pos"),
-        "rows")
+        "rows", *[F.col(f"first.{part}").alias(part) for part in keep])
 
 
 def attach_user_ids(rows: DataFrame, dictionary: DataFrame, total: int | None = None) -> DataFrame:

@@ -63,13 +63,14 @@ def extend_user_dictionary(spark: SparkSession, folder: str) -> DataFrame:
                                        work_folder(spark, "extend_user_dictionary", folder))
 
 
-def add_ratings(rounds: Rounds, key: str, ratings: DataFrame | None, log_rows: DataFrame) -> tuple[int, int]:
-    """Writes what round ``key`` adds to the rating table, the dictionary and the quarantine, and returns the
-    largest row key and user id after it.  The caller commits the round.
-
-    ``log_rows`` are its responses in log form; those that an earlier round loaded are skipped.  ``ratings``
-    are the ratings stored before the first round, if any.  rating_id continues after the largest id; known
-    names keep their smallest id, and new ones continue the numbering by first appearance.
+def add_ratings(rounds: Rounds, ratings: DataFrame | None, log_rows: DataFrame) -> tuple[int, int]:
+    """Writes what one or more rounds add to the rating table, the dictionary and the quarantine, and returns the
+    largest row key and user id after them.  The caller commits the rounds.
+
+    ``log_rows`` are their responses in log form, with the round of each; those that an earlier round loaded
+    are skipped.  ``ratings`` are the ratings stored before the first round, if any.  rating_id continues after
+    the largest id, round by round; known names keep their smallest id, and new ones continue the numbering by
+    first appearance.
     """
     earlier, stored = rounds.read("ratings", ADDED), rounds.read("dictionary", NAMES).select("username", "user_id")
     last_rating, last_user = rounds.commits().agg(F.max("last_rating_id"), F.max("last_user_id")).first()
@@ -82,25 +83,25 @@ def add_ratings(rounds: Rounds, key: str, ratings: DataFrame | None, log_rows: D
     # Spread over the cores by raw_id, which the steps up to the parse keep.
     pending = payloads.spread(log_rows).join(earlier.select(F.col("source_raw_id").alias("raw_id")).distinct(), "raw_id", "left_anti")
     # One parse of the pending responses serves the rows and the quarantine.
-    checked = payloads.checked_items(pending, payloads.rating_problem, scanned=False)
-    rows = payloads.ratings_of(checked)
-    batch = users.first_appearances(rows)
+    checked = payloads.checked_items(pending, payloads.rating_problem, (ROUND,), scanned=False)
+    rows = payloads.ratings_of(checked, (ROUND,))
+    batch = users.first_appearances(rows, order=(ROUND, *users.ORDER))
     known = users.known_names(stored, batch)
     cached = [checked, batch, known]
     try:
         for part in cached:
             part.persist()
-        numbered, total = number_in_groups(rows, users.ORDER[:2], users.ORDER[2], "rating_id", last_rating + 1)
-        # The round's names are looked up once among the stored ones; the rest are new.
-        fresh = users.number_first_appearances(batch.join(known, "username", "left_anti"), last_user + 1)
+        numbered, total = number_in_groups(rows, (ROUND, *users.ORDER[:2]), users.ORDER[2], "rating_id", last_rating + 1)
+        # The rounds' names are looked up once among the stored ones; the rest are new.
+        fresh = users.number_first_appearances(batch.join(known, "username", "left_anti"), last_user + 1, (ROUND,))
         names = known.unionByName(fresh.select("username", "user_id")).join(batch.select("username", "rows"), "username")
         joined = users.attach_user_ids(numbered, names, total)
-        rounds.write("dictionary", key, fresh.select("username", "user_id"))
-        rounds.write("rejected", key, payloads.quarantine(checked))
-        rounds.write("ratings", key, joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id")))
+        rounds.write("dictionary", None, fresh.select("username", "user_id", ROUND))
+        rounds.write("rejected", None, payloads.quarantine(checked, (ROUND,)))
+        rounds.write("ratings", None, joined.select(*RATING_COLUMNS, F.col("raw_id").alias("source_raw_id"), ROUND))
         return last_rating + total, last_user + fresh.count()
     finally:
-        # Also when the round is stopped: a later run must not meet what was cached from files it replaces.
+        # Also when the rounds are stopped: a later run must not meet what was cached from files it replaces.
         for part in cached:
             part.unpersist()
 
@@ -115,7 +116,7 @@ def append_outcome_ratings_into(ratings: DataFrame, outcomes: DataFrame, target:
     """
     rounds, key = Rounds(ratings.sparkSession, target), round_key(outcomes)
     if not rounds.holds(key):
-        rounds.commit(key, *add_ratings(rounds, key, ratings, crawl_log.outcomes_as_log_rows(outcomes)))
+        rounds.commit(key, *add_ratings(rounds, ratings, crawl_log.outcomes_as_log_rows(outcomes).withColumn(ROUND, F.lit(key))))
     return rounds.read("ratings", ADDED, key).select(*RATING_COLUMNS)
 
 
@@ -140,16 +141,41 @@ def load_ratings_by_day_into(log: DataFrame, target: str) -> DataFrame:
 
     Each day is a round with the dictionary that the days before it left.  A day that is loaded changes
     nothing, whatever day comes next; responses that reach the log late are a new round of their day.
+    Days that wait together are read, parsed and numbered in one pass, in their order, which gives each
+    the rows and ids that it would get alone.
     """
     rounds = Rounds(log.sparkSession, target)
     dated = log.withColumn("day", F.to_date("fetched_at"))
     found = round_keys(dated, "day").select("day", F.concat_ws(".", "day", "key").alias(ROUND))
-    for day, key in found.join(rounds.commits(), ROUND, "left_anti").select("day", ROUND).orderBy("day").collect():  # one row for each new day
-        rounds.commit(key, *add_ratings(rounds, key, None, dated.where(F.col("day") == F.lit(day)).drop("day")))
+    waiting = found.join(rounds.commits(), ROUND, "left_anti").select("day", ROUND).orderBy("day").collect()  # one row for each new day
+    for days in _passes(dated, waiting):
+        named = log.sparkSession.createDataFrame(days, f"day date, {ROUND} string")
+        last = rounds.commits().agg(F.max("last_rating_id"), F.max("last_user_id")).first()
+        add_ratings(rounds, None, dated.join(F.broadcast(named), "day").drop("day"))
+        rounds.commit_all(_last_ids(rounds, [key for _, key in days], last[0] or 0, last[1] or 0))
     return rounds.read("ratings", ADDED).withColumn("load_date", F.to_date(F.substring_index(ROUND, ".", 1))).select(
         "rating_id", "load_date", *RATING_COLUMNS[1:])
 
 
+def _passes(dated: DataFrame, waiting: list) -> list[list]:
+    """All waiting days together, or each alone if a raw_id is missing or lies in several: only the first of those loads it."""
+    if not waiting:
+        return []
+    days = dated.where(F.col("day").isin([day for day, _ in waiting])).groupBy("raw_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    return [waiting] if days.where("raw_id IS NULL OR first < last").isEmpty() else [[day] for day in waiting]
+
+
+def _last_ids(rounds: Rounds, keys: list[str], last_rating: int, last_user: int) -> list[tuple[str, int, int]]:
+    """The commit record of each round just written, in their order; a round without rows keeps the ids before it."""
+    ratings, names = ({r[0]: r[1] for r in rounds.read_written(table, schema, keys).groupBy(ROUND).agg(F.max(column)).collect()}
+                      for table, schema, column in (("ratings", ADDED, "rating_id"), ("dictionary", NAMES, "user_id")))
+    records = []
+    for key in keys:
+        last_rating, last_user = ratings.get(key, last_rating), names.get(key, last_user)
+        records.append((key, last_rating, last_user))
+    return records
+
+
 def load_ratings_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """The crawl's ratings loaded day by day, as a nightly job does."""
     return load_ratings_by_day_into(read_table(spark, folder, "response_log"), work_folder(spark, "load_ratings_by_day", folder))
@@ -174,7 +200,7 @@ def ingest_fetch_round_into(current: DataFrame, log: DataFrame, outcomes: DataFr
     rounds.write("items", key, parsed)
     items = rounds.read("items", ITEMS).unionByName(rounds.read("items", ITEMS, key)).drop(ROUND)
     merged = catalogue.upsert(catalogue.current_catalogue(current), items)
-    last = add_ratings(rounds, key, ratings, added)
+    last = add_ratings(rounds, ratings, added.withColumn(ROUND, F.lit(key)))
 
     seen = rounds.read("fetched", FETCHED)
     whole_log = log.unionByName(earlier).unionByName(added)

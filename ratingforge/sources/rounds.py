@@ -51,15 +51,22 @@ class Rounds:
         A table without files gives no rows for good: Spark would take up files that are added later, but not
         the column that names their round.
         """
-        keys = [key] if key else [r[ROUND] for r in self.commits().select(ROUND).collect()]  # one for each round
+        return self.read_written(table, schema, [key] if key else [r[ROUND] for r in self.commits().select(ROUND).collect()])  # one for each round
+
+    def read_written(self, table: str, schema: str, keys: list[str]) -> DataFrame:
+        """The rows of the rounds ``keys``, whether committed or not."""
         found = self._read(table, f"{schema}, {ROUND} string").filter(F.col(ROUND).isin(keys))
         return found if found.inputFiles() else self.spark.createDataFrame([], found.schema)
 
-    def write(self, table: str, key: str, rows: DataFrame) -> None:
-        """Replaces what round ``key`` wrote to ``table`` and nothing else."""
-        (rows.withColumn(ROUND, F.lit(key)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def write(self, table: str, key: str | None, rows: DataFrame) -> None:
+        """Replaces what round ``key``, or each round that ``rows`` name, wrote to ``table`` and nothing else."""
+        rows = rows if key is None else rows.withColumn(ROUND, F.lit(key))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(ROUND).parquet(f"{self.path}/{table}"))
 
     def commit(self, key: str, last_rating_id: int, last_user_id: int) -> None:
-        record = self.spark.createDataFrame([(key, last_rating_id, last_user_id)], _COMMITS)
-        record.coalesce(1).write.mode("append").parquet(f"{self.path}/rounds")
+        self.commit_all([(key, last_rating_id, last_user_id)])
+
+    def commit_all(self, records: list[tuple[str, int, int]]) -> None:
+        """Commits several rounds at once: their records are one file."""
+        self.spark.createDataFrame(records, _COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/rounds")

@@ -66,6 +66,25 @@ def test_days_load_once_and_keep_earlier_ids(spark, scratch_dir, name):
     assert increments.load_ratings_by_day_into(early, scratch_dir).count() == len(want) and Rounds(spark, scratch_dir).commits().count() == rounds
 
 
+def test_waiting_days_are_loaded_in_one_pass_as_if_each_came_alone(spark, scratch_dir, monkeypatch):
+    row = lambda raw_id, day, *names: (raw_id, _url([raw_id]), "200", _payload((raw_id, names, 2)), dt.datetime(2024, 4, day))
+    rows = [row(1, 3, "ann", "bo"), row(2, 1, "cy", "ann"), row(3, 2), row(4, 3, "di", "cy"), row(5, 4, "ed")]
+    passes, add = [], increments.add_ratings
+    monkeypatch.setattr(increments, "add_ratings", lambda *given: passes.append(1) or add(*given))
+
+    def load(folder, rows):
+        found = increments.load_ratings_by_day_into(spark.createDataFrame(rows, schemas.RESPONSE_LOG), f"{scratch_dir}/{folder}")
+        return sorted(map(tuple, found.collect())), sorted(map(tuple, Rounds(spark, f"{scratch_dir}/{folder}").commits().collect()))
+
+    together = load("together", rows)
+    assert len(passes) == 1 and [r[3:5] for r in together[0]] == [(1, 2), (2, 2), (2, 1), (3, 1), (4, 4), (1, 4), (5, 5)]
+    for day in range(1, 5):
+        alone = load("alone", [r for r in rows if r[-1].day <= day])
+    assert alone == together and len(passes) == 5
+    # A response that lies in two days is loaded with the first.
+    assert load("twice", [*rows, row(2, 4, "cy", "ann")])[0] == together[0]
+
+
 def _plan(df):
     return [(r.seq, r.page, r.batch, r.ids, r.url) for r in df.orderBy("seq").collect()]
 
