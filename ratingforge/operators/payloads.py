@@ -7,6 +7,9 @@ either used whole or reported whole.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ratingforge.functions import text, xml
@@ -120,18 +123,36 @@ def checked_items(log: DataFrame, problem, keep: tuple[str, ...] = (), scanned:
     Loaders read their rows and their quarantine from this one parse.
     Rows that come from a shuffle rather than a scan (not ``scanned``) are parsed where they lie.
     """
+    return items_checked_for(log, {"reason": problem}, keep, scanned)
+
+
+def items_checked_for(log: DataFrame, problems: dict, keep: tuple[str, ...] = (), scanned: bool = True) -> DataFrame:
+    """One parse per successful log row for several parsers, with the verdict of each in the column named as in ``problems``.
+
+    A payload that any of them accepts gives one row per root item, any other gives one row without an item.
+    ``verdict_of`` takes the rows of a single parser from it.
+    """
     ok = successful_payloads(log)
     ok = (spread(ok) if scanned else ok).select("raw_id", *keep, "body")
     doc = xml.parse_payload(text.repair_payload(F.col("body")))
     parsed = ok.select("raw_id", *keep, F.col("body").alias("_body"), doc.alias(_DOC))
     d = F.col(_DOC)
-    reason = (F.when(F.col("_body").isNull() | (F.col("_body") == ""), F.lit("empty body"))
-              .otherwise(problem(d)))
-    checked = parsed.select("raw_id", *keep, reason.alias("reason"),
-                            F.when(reason.isNull(), xml.items_of(d)).alias("_items"))
-    rows = checked.select("raw_id", *keep, "reason",
+    empty = F.when(F.col("_body").isNull() | (F.col("_body") == ""), F.lit("empty body"))
+    reasons = {name: empty.otherwise(problem(d)) for name, problem in problems.items()}
+    accepted = reduce(or_, (reason.isNull() for reason in reasons.values()))
+    checked = parsed.select("raw_id", *keep, *(reason.alias(name) for name, reason in reasons.items()),
+                            F.when(accepted, xml.items_of(d)).alias("_items"))
+    rows = checked.select("raw_id", *keep, *reasons,
                           F.posexplode_outer("_items").alias("_ip", "item"))
-    return rows.filter(F.col("reason").isNotNull() | F.col("_ip").isNotNull())
+    return rows.filter(reduce(or_, (F.col(name).isNotNull() for name in reasons)) | F.col("_ip").isNotNull())
+
+
+def verdict_of(checked: DataFrame, name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of ``checked_items`` for the parser ``name`` of ``items_checked_for``, whose result the caller caches."""
+    reason, place = F.col(name), F.col("_ip")
+    # A payload that only another parser accepts has a row for each item, and is rejected once.
+    rows = checked.filter(F.when(reason.isNull(), place.isNotNull()).otherwise(F.coalesce(place, F.lit(0)) == 0))
+    return rows.select("raw_id", *keep, reason.alias("reason"), F.when(reason.isNull(), place).alias("_ip"), "item")
 
 
 def quarantine(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -56,3 +56,27 @@ def test_loaders_quarantine_what_their_rules_reject(spark, name, scratch_dir):
     got_i = {r.raw_id for r in spark.read.parquet(f"{scratch_dir}/items/rejected").collect()}
     assert got_r == brute_force.rejected_by_rating_rules(successful)
     assert got_i == brute_force.rejected_by_item_rules(successful)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_ratings_and_catalogue_from_one_parse_equal_those_of_the_separate_jobs(spark, name, scratch_dir):
+    from ratingforge.sources.tables import read_table
+    log = read_table(spark, sf_folder(name), "response_log")
+    parse.load_ratings_and_catalogue_into(log, f"{scratch_dir}/both/ratings", f"{scratch_dir}/both/items")
+    load_item_ratings_into(log, f"{scratch_dir}/each/ratings")
+    parse.load_catalogue_into(log, f"{scratch_dir}/each/items")
+    for table in ("ratings/item_ratings", "ratings/rejected", "items/items", "items/rejected"):
+        both, each = (sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/{way}/{table}").collect())) for way in ("both", "each"))
+        assert both == each
+
+
+def test_a_payload_that_only_one_parser_accepts_is_rejected_once_by_the_other(spark, scratch_dir):
+    # Made up for the test: a rating that is no number, a game without a name, and neither.
+    game = '<item type="boardgame" id="{}">{}<comments><comment username="a" rating="{}" value=""/></comments></item>'
+    name = '<name value="n"/>'
+    bodies = [game.format(1, name, "x") + game.format(2, name, 5), game.format(3, "", 5) + game.format(4, name, 5), game.format(5, "", "x"), ""]
+    log = spark.createDataFrame([(i, "200", f"<items>{b}</items>" if b else b) for i, b in enumerate(bodies)], "raw_id long, status string, body string")
+    ratings, items = parse.load_ratings_and_catalogue_into(log, f"{scratch_dir}/ratings", f"{scratch_dir}/items")
+    assert sorted(r.item_id for r in ratings.collect()) == [3, 4] and sorted(r.item_id for r in items.collect()) == [1, 2]
+    rejected = lambda part: sorted(r.raw_id for r in spark.read.parquet(f"{scratch_dir}/{part}/rejected").collect())
+    assert rejected("ratings") == [0, 2, 3] and rejected("items") == [1, 2, 3]
